@@ -19,30 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "key_bucket"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+from farpoint.sources.files import list_names as _list_names
+from farpoint.sources.files import rename as _rename
 
-
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs(spark, src)
-    return fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst))
-
-
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+BUCKET = "key_bucket"
 
 
 def latest_per_key(updates: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -129,6 +109,9 @@ class KeyedTable:
         """Insert new keys and replace the whole row of known keys; other rows stay.
 
         With ``order``, the update with the greatest order tuple wins per key;
+        when the table stores the order columns too, a stored row with a
+        greater order tuple also beats the updates, so a late batch never
+        overwrites a later message and replaying a batch changes nothing.
         ``columns`` (default: all update columns) are the ones stored.  Only
         the buckets the updates touch are read, merged and rewritten.
         """
@@ -148,8 +131,13 @@ class KeyedTable:
             return
         target = self._read_entries([e for e in entries if e[0] in set(touched)])
         updates = cached.select(*target.columns)
-        kept = target.join(updates.select(self.key), self.key, "left_anti")
-        merged = kept.unionByName(updates)
+        if order and all(c in target.columns for c in order):
+            hit = target.join(updates.select(self.key), self.key, "left_semi")
+            kept = target.join(updates.select(self.key), self.key, "left_anti")
+            merged = kept.unionByName(latest_per_key(hit.unionByName(updates), self.key, order))
+        else:
+            kept = target.join(updates.select(self.key), self.key, "left_anti")
+            merged = kept.unionByName(updates)
         folder = self._write_folder(merged)
         new_entries = [(b, f) for b, f in entries if b not in set(touched)] + [(b, folder) for b in touched]
         self._publish(self.spark.createDataFrame(new_entries, f"{BUCKET} int, folder string"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from farpoint.functions.time import hour_bucket
 
 LANDING_COLUMNS = ["topic", "day", "hour", "file_name", "line_no", "body"]
+# Partition values such as hour "09" must stay text, so the schema is given rather than inferred.
+LANDING_SCHEMA = "file_name string, line_no int, body string, topic string, day string, hour string"
 
 
 def read_landing(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -25,10 +27,10 @@ def read_landing(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     and its line number is not recorded.
     """
     if fmt == "text":
-        df = spark.read.option("basePath", root).text(root)
+        df = spark.read.schema("value string, topic string, day string, hour string").text(root)
         return df.select("topic", "day", "hour", F.col("_metadata.file_name").alias("file_name"),
                          F.lit(None).cast("int").alias("line_no"), F.col("value").alias("body"))
-    return spark.read.parquet(root).select(*LANDING_COLUMNS)
+    return spark.read.schema(LANDING_SCHEMA).parquet(root).select(*LANDING_COLUMNS)
 
 
 def landing_hour_scan(spark: SparkSession, root: str, topic: str, day: str, hour: str, fmt: str = "parquet") -> DataFrame:
