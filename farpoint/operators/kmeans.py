@@ -2,7 +2,7 @@
 
 Rows carry a model key (for a sweep, the number of clusters ``k``); the centres
 of every model sit in one small table with one row per model, broadcast and
-joined on that key.  A step assigns each row to its nearest centre (squared
+joined on that key (see ``farpoint.operators.nearest``).  A step assigns each row to its nearest centre (squared
 Euclidean distance, ties to the lowest index) and moves each centre to the mean
 of its rows; a centre with no rows stays.  Each step is one aggregation that
 advances every unfinished model, and counts how many rows changed cluster so
@@ -12,122 +12,72 @@ that a model stops after the first step that changes none.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.operators.stats import BROADCAST_ROWS, key_of, model_frame
+from farpoint.functions.distance import squared_sql
+from farpoint.operators.nearest import centre_table, nearest_centres
+from farpoint.operators.stats import key_of
 
 
-def centre_columns(prefix: str, kmax: int, dims: int) -> list[str]:
-    return [f"{prefix}{j}_{d}" for j in range(kmax) for d in range(dims)]
-
-
-def nearest(dims: list[str], kmax: int, prefix: str) -> Column:
-    """struct(dist2, cluster) of the nearest centre among ``{prefix}{j}_{d}`` columns (null centres skipped)."""
-    cands = []
-    for j in range(kmax):
-        dist = None
-        for d, name in enumerate(dims):
-            diff = F.col(name) - F.col(f"{prefix}{j}_{d}")
-            dist = diff * diff if dist is None else dist + diff * diff
-        cands.append(F.when(F.col(f"{prefix}{j}_0").isNotNull(),
-                            F.struct(dist.alias("dist2"), F.lit(j).alias("cluster"))))
-    return cands[0] if len(cands) == 1 else F.least(*cands)
-
-
-def distance_to(dims: list[str], kmax: int, prefix: str, cluster: Column) -> Column:
-    """Squared distance from the row to centre number ``cluster`` of the ``prefix`` columns."""
-    out = F.lit(None).cast("double")
-    for j in range(kmax):
-        dist = None
-        for d, name in enumerate(dims):
-            diff = F.col(name) - F.col(f"{prefix}{j}_{d}")
-            dist = diff * diff if dist is None else dist + diff * diff
-        out = F.when(cluster == j, dist).otherwise(out)
-    return out
-
-
-def _with_centres(points: DataFrame, by: list[str], sets: dict[str, dict[tuple, np.ndarray]], dims: int,
-                  kmax: int) -> DataFrame:
-    """Join centre sets (``prefix -> {model key: k x d array}``) onto the rows of models present in all sets."""
-    keys = set.intersection(*[set(s) for s in sets.values()])
-    rows = []
-    for k in sorted(keys):
-        r = dict(zip(by, k))
-        for prefix, s in sets.items():
-            c = s[k]
-            for j in range(kmax):
-                for d in range(dims):
-                    r[f"{prefix}{j}_{d}"] = float(c[j, d]) if j < len(c) else None
-        rows.append(r)
-    types = {c: points.schema[c].dataType.simpleString() for c in by}
-    schema = ", ".join([f"_m_{c} {types[c]}" for c in by]
-                       + [f"{c} double" for p in sets for c in centre_columns(p, kmax, dims)])
-    side = model_frame(points.sparkSession, [{**{f"_m_{c}": r.pop(c) for c in by}, **r} for r in rows], schema)
-    if len(rows) <= BROADCAST_ROWS:
-        side = F.broadcast(side)
-    cond = None
-    for c in by:
-        e = points[c].eqNullSafe(side[f"_m_{c}"])
-        cond = e if cond is None else cond & e
-    return points.join(side, cond, "inner").drop(*[f"_m_{c}" for c in by])
-
-
-def lloyd_until_stable(points: DataFrame, by: list[str], dims: list[str], start: dict[tuple, np.ndarray],
+def lloyd_until_stable(points: DataFrame, by: list[str], key: str, dims: list[str], start: dict[tuple, np.ndarray],
                        max_steps: int = 60) -> tuple[dict[tuple, np.ndarray], dict[tuple, np.ndarray], dict[tuple, int]]:
     """Run every model to a step that changes no assignment, or ``max_steps`` steps.
 
     Returns, per model key, the centres the last assignment used, the centres
-    after the last move, and the number of steps taken.
+    after the last move, and the number of steps taken.  Each step stores its
+    assignment (a few columns per row) so the next step can count changes.
     """
-    d = len(dims)
-    prev = {k: np.array(v, dtype=float) for k, v in start.items()}
-    cur = dict(prev)
+    spark = points.sparkSession
+    types = {c: points.schema[c].dataType.simpleString() for c in by}
+    cur = {k: np.array(v, dtype=float) for k, v in start.items()}
     before: dict[tuple, np.ndarray] = {}
-    steps = {k: 0 for k in prev}
-    active = set(prev)
-    for _ in range(max_steps):
-        if not active:
-            break
-        kmax = max(len(prev[k]) for k in active)
-        cur_act = {k: cur[k] for k in active}
-        sets = {"_a": cur_act}
-        first = {k for k in active if steps[k] == 0}
-        if not first:
-            sets["_b"] = {k: before[k] for k in active}
-        joined = _with_centres(points, by, sets, d, kmax)
-        assigned = joined.withColumn("_n", nearest(dims, kmax, "_a").getField("cluster"))
-        if "_b" in sets:
-            changed = (assigned.withColumn("_o", nearest(dims, kmax, "_b").getField("cluster"))
-                       .withColumn("_chg", (F.col("_n") != F.col("_o")).cast("int")))
-        else:
-            changed = assigned.withColumn("_chg", F.lit(1))
-        agg = (changed.groupBy(*by, "_n")
-               .agg(F.count(F.lit(1)).alias("_cnt"), F.sum("_chg").alias("_chg"),
-                    *[F.avg(c).alias(c) for c in dims]).collect())
-        moved = {k: cur[k].copy() for k in active}
-        n_changed = {k: 0 for k in active}
-        for r in agg:
-            k = key_of(r, by)
-            moved[k][r["_n"]] = [r[c] for c in dims]
-            n_changed[k] += r["_chg"]
-        for k in list(active):
-            before[k] = cur[k]
-            cur[k] = moved[k]
-            steps[k] += 1
-            if steps[k] >= 2 and n_changed[k] == 0:
-                active.discard(k)
+    steps = {k: 0 for k in cur}
+    active = set(cur)
+    prev = None
+    try:
+        for _ in range(max_steps):
+            if not active:
+                break
+            table = centre_table(spark, by, types, {k: cur[k] for k in active})
+            lab = nearest_centres(points, by, key, dims, table).select(*by, key, "cluster").persist()
+            changed: dict[tuple, int] = {}
+            if prev is not None:
+                diff = (lab.join(prev.withColumnRenamed("cluster", "_prev"), [*by, key])
+                        .where(F.col("cluster") != F.col("_prev")).groupBy(*by).count().collect())
+                changed = {key_of(r, by): r["count"] for r in diff}
+            means = (points.join(lab, [*by, key]).groupBy(*by, "cluster")
+                     .agg(*[F.avg(c).alias(c) for c in dims]).collect())
+            moved = {k: cur[k].copy() for k in active}
+            for r in means:
+                moved[key_of(r, by)][r["cluster"]] = [r[c] for c in dims]
+            for k in list(active):
+                before[k] = cur[k]
+                cur[k] = moved[k]
+                steps[k] += 1
+                if steps[k] >= 2 and changed.get(k, 0) == 0:
+                    active.discard(k)
+            if prev is not None:
+                prev.unpersist()
+            prev = lab
+    finally:
+        if prev is not None:
+            prev.unpersist()
     return before, cur, steps
 
 
-def label_rows(points: DataFrame, by: list[str], dims: list[str], used: dict[tuple, np.ndarray],
+def label_rows(points: DataFrame, by: list[str], key: str, dims: list[str], used: dict[tuple, np.ndarray],
                final: dict[tuple, np.ndarray]) -> DataFrame:
     """``cluster`` = nearest of the centres the last step used; ``dist2`` = squared distance to its final centre."""
-    kmax = max(len(v) for v in final.values())
-    joined = _with_centres(points, by, {"_a": used, "_f": final}, len(dims), kmax)
-    lab = joined.withColumn("cluster", nearest(dims, kmax, "_a").getField("cluster"))
-    lab = lab.withColumn("dist2", distance_to(dims, kmax, "_f", F.col("cluster")))
-    return lab.drop(*centre_columns("_a", kmax, len(dims)), *centre_columns("_f", kmax, len(dims)))
+    spark = points.sparkSession
+    types = {c: points.schema[c].dataType.simpleString() for c in by}
+    lab = nearest_centres(points, by, key, dims, centre_table(spark, by, types, used)).select(*by, key, "cluster")
+    fin = centre_table(spark, by, types, final)
+    cs = [f"_f{i}" for i in range(len(dims))]
+    fin_long = fin.select(*by, F.posexplode("_cen").alias("cluster", "_v")).select(
+        *by, "cluster", *[F.col("_v")[i].alias(c) for i, c in enumerate(cs)])
+    joined = points.join(lab, [*by, key]).join(F.broadcast(fin_long), [*by, "cluster"])
+    return joined.withColumn("dist2", F.expr(squared_sql(tuple(dims), tuple(cs)))).drop(*cs)
 
 
 def first_points(frame: DataFrame, dims: list[str], order: str, n: int) -> np.ndarray:

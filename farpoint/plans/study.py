@@ -10,11 +10,17 @@ Every function takes ``(spark, root)`` where ``root`` holds ``card_history``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators import profiling
+from farpoint.operators.discriminant import discriminant_directions, scatter_matrices
 from farpoint.operators.kmeans import first_points, label_rows, lloyd_until_stable
+from farpoint.operators.medoids import pam
+from farpoint.operators.pairs import pair_distances
+from farpoint.operators.silhouette import silhouette_rows
+from farpoint.operators.stats import dot
 from farpoint.schema import FEATURES
 from farpoint.session import shared_dir, table
 
@@ -96,8 +102,8 @@ def kmeans_labels(frame: DataFrame, ks: list[int], max_steps: int = 60) -> DataF
     kk = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
     points = frame.select(kk, "row_no", *FEATURES).persist()
     try:
-        used, final, _ = lloyd_until_stable(points, ["k"], FEATURES, start, max_steps)
-        labelled = label_rows(points, ["k"], FEATURES, used, final).select(
+        used, final, _ = lloyd_until_stable(points, ["k"], "row_no", FEATURES, start, max_steps)
+        labelled = label_rows(points, ["k"], "row_no", FEATURES, used, final).select(
             F.col("k").cast("int").alias("k"), "row_no", F.col("cluster").cast("int").alias("cluster"), "dist2")
         return labelled.checkpoint(eager=True)
     finally:
@@ -121,3 +127,87 @@ def study_cluster_means(spark: SparkSession, root: str, k: int = 2) -> DataFrame
 def kmeans_sweep(spark: SparkSession, root: str) -> DataFrame:
     """One k-means labelling of the study frame for each k from 2 to 20: k, row_no, cluster."""
     return kmeans_labels(study_frame(spark, root), SWEEP).select("k", "row_no", "cluster")
+
+
+def pairwise_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Euclidean distance between every unordered pair of study rows: row_a < row_b."""
+    pairs = pair_distances(study_frame(spark, root), "row_no", FEATURES, ordered=False)
+    return pairs.select(F.col("a_key").alias("row_a"), F.col("b_key").alias("row_b"), "dist")
+
+
+def medoid_labels(frame: DataFrame, ks: list[int]) -> DataFrame:
+    """k-medoids labels of the frame for each k: ``k, row_no, cluster, dist, is_medoid``."""
+    labels, _ = pam(frame, "row_no", FEATURES, ks)
+    return labels
+
+
+def kmedoids(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """k-medoids (PAM) partition of the study frame: row_no, cluster, dist, is_medoid."""
+    return medoid_labels(study_frame(spark, root), [k]).select("row_no", "cluster", "dist", "is_medoid")
+
+
+def study_pairs(frame: DataFrame) -> DataFrame:
+    """Ordered pairs of distinct study rows, ``r, c, d``, kept for reuse across labellings."""
+    pairs = pair_distances(frame, "row_no", FEATURES, ordered=True)
+    return pairs.select(F.col("a_key").alias("r"), F.col("b_key").alias("c"), F.col("dist").alias("d"))
+
+
+def mean_widths(frame: DataFrame, labels: DataFrame) -> DataFrame:
+    """Mean silhouette width per k of ``labels`` (``k, row_no, cluster``) over the frame."""
+    pairs = study_pairs(frame).persist()
+    try:
+        rows = silhouette_rows(pairs, labels.select("k", "row_no", "cluster"), ["k"], "row_no")
+        return rows.groupBy("k").agg(F.avg(F.coalesce("width", F.lit(0.0))).alias("avg_width")).checkpoint(eager=True)
+    finally:
+        pairs.unpersist()
+
+
+def silhouette_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Mean silhouette width of the k-medoids partition of the study frame for k = 2..20."""
+    frame = study_frame(spark, root)
+    return mean_widths(frame, medoid_labels(frame, SWEEP)).select(F.col("k").cast("int"), "avg_width")
+
+
+def choose_by_silhouette(sweep: DataFrame) -> DataFrame:
+    """The k with the largest mean width, the smallest such k on a tie."""
+    return sweep.orderBy(F.desc("avg_width"), F.asc("k")).limit(1).select(F.col("k").cast("int"), "avg_width")
+
+
+def best_k_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """The number of clusters with the largest mean silhouette width of the k-medoids sweep."""
+    return choose_by_silhouette(silhouette_sweep(spark, root))
+
+
+def study_labels_best_k(spark: SparkSession, root: str) -> DataFrame:
+    """Study rows labelled at the chosen k by k-medoids and by k-means."""
+    frame = study_frame(spark, root)
+    k = choose_by_silhouette(mean_widths(frame, medoid_labels(frame, SWEEP))).first()["k"]
+    pam_l = medoid_labels(frame, [k]).select("row_no", F.col("cluster").alias("pam_cluster"))
+    km_l = kmeans_labels(frame, [k]).select("row_no", F.col("cluster").alias("kmeans_cluster"))
+    return pam_l.join(km_l, "row_no").select("row_no", F.lit(k).cast("int").alias("k"), "pam_cluster",
+                                             "kmeans_cluster")
+
+
+def cluster_plane(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Study rows with their k-means cluster on the frame's first two principal components."""
+    frame = study_frame(spark, root)
+    w, v, mean = profiling.covariance_eigen(frame, FEATURES)
+    w = np.clip(w, 0.0, None)
+    share = float((w[0] + w[1]) / w.sum()) if w.sum() > 0 else 0.0
+    labels = kmeans_labels(frame, [k]).select("row_no", "cluster")
+    xy = profiling.project_centred(frame, FEATURES, v[:2], mean, ["x", "y"])
+    return (frame.select("row_no", *xy).join(labels, "row_no")
+            .select("row_no", "cluster", "x", "y", F.lit(share).alias("share")))
+
+
+def discriminant_coords(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Study rows on the two directions that best separate their k-means clusters."""
+    frame = study_frame(spark, root)
+    labels = kmeans_labels(frame, [k]).select("row_no", "cluster")
+    labelled = frame.join(labels, "row_no")
+    sc = scatter_matrices(labelled, FEATURES, "cluster")[(0,)]
+    dirs = discriminant_directions(sc, 2)
+    if dirs is None:
+        return spark.createDataFrame([], "row_no bigint, cluster int, dc1 double, dc2 double")
+    dc = [dot([F.col(c) for c in FEATURES], d).alias(name) for d, name in zip(dirs, ["dc1", "dc2"])]
+    return labelled.select("row_no", "cluster", *dc)

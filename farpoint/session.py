@@ -15,11 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "farpoint") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "farpoint",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
