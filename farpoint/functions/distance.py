@@ -25,6 +25,12 @@ def squared_sql(a: tuple[str, ...], b: tuple[str, ...]) -> str:
     return " + ".join(f"(({_q(x)} - {_q(y)}) * ({_q(x)} - {_q(y)}))" for x, y in zip(a, b))
 
 
+@lru_cache(maxsize=64)
+def array_squared_sql(a: str, b: str, n: int) -> str:
+    """SQL for the sum over i < n of (a[i] - b[i]) * (a[i] - b[i]) for two array columns."""
+    return " + ".join(f"(({_q(a)}[{i}] - {_q(b)}[{i}]) * ({_q(a)}[{i}] - {_q(b)}[{i}]))" for i in range(n))
+
+
 def squared_distance(a: list[str], b: list[str]) -> Column:
     """Squared Euclidean distance between two lists of columns, with no square root."""
     return F.expr(squared_sql(tuple(a), tuple(b)))

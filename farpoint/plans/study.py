@@ -14,15 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.operators import profiling
+from farpoint.operators import profiling, validity
 from farpoint.operators.discriminant import discriminant_directions, scatter_matrices
 from farpoint.operators.kmeans import first_points, label_rows, lloyd_until_stable
 from farpoint.operators.medoids import pam
 from farpoint.operators.pairs import pair_distances
-from farpoint.operators.silhouette import silhouette_rows
+from farpoint.operators.silhouette import sampled_silhouette, silhouette_rows
 from farpoint.operators.stats import dot
 from farpoint.schema import FEATURES
-from farpoint.session import shared_dir, table
+from farpoint.session import run_dir, shared_dir, table
 
 STUDY_ROWS = 5000
 SWEEP = list(range(2, 21))
@@ -211,3 +211,159 @@ def discriminant_coords(spark: SparkSession, root: str, k: int = 4) -> DataFrame
         return spark.createDataFrame([], "row_no bigint, cluster int, dc1 double, dc2 double")
     dc = [dot([F.col(c) for c in FEATURES], d).alias(name) for d, name in zip(dirs, ["dc1", "dc2"])]
     return labelled.select("row_no", "cluster", *dc)
+
+
+# --- validity indices ----------------------------------------------------------------
+
+INDEX_SCHEMA = "k int, index_name string, value double"
+PARENT_K = SWEEP + [SWEEP[-1] + 1]
+
+
+def sweep_labels(frame: DataFrame) -> DataFrame:
+    """k-means labels for k = 1 (one cluster), the sweep, and the k after it: ``k, row_no, cluster``."""
+    labels = kmeans_labels(frame, PARENT_K).select("k", "row_no", "cluster")
+    one = frame.select(F.lit(1).cast("int").alias("k"), "row_no", F.lit(0).cast("int").alias("cluster"))
+    return labels.unionByName(one)
+
+
+def _labelled(spark: SparkSession, root: str):
+    frame = study_frame(spark, root)
+    labels = sweep_labels(frame).checkpoint(eager=True)
+    labelled = frame.join(labels, "row_no")
+    return frame, labels, labelled, validity.cluster_stats(labelled, FEATURES)
+
+
+def _index_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    clean = [(int(k), n, None if v is None or not np.isfinite(v) else float(v)) for k, n, v in rows]
+    return spark.createDataFrame(clean, INDEX_SCHEMA)
+
+
+def _parents(labels: DataFrame) -> DataFrame:
+    at_k = labels.select("k", "row_no", F.col("cluster").alias("parent"))
+    at_next = labels.select((F.col("k") - 1).alias("k"), "row_no", F.col("cluster").alias("child"))
+    return at_next.join(at_k, ["k", "row_no"]).groupBy("k", "child", "parent").agg(F.count(F.lit(1)).alias("n"))
+
+
+def validity_variance(spark: SparkSession, root: str) -> DataFrame:
+    """ch, kl, hartigan, ball, tracew and ratkowsky of each k-means labelling of the study frame."""
+    _, _, _, stats = _labelled(spark, root)
+    return _index_frame(spark, validity.variance_indices(stats, SWEEP, len(FEATURES)))
+
+
+def validity_scatter(spark: SparkSession, root: str) -> DataFrame:
+    """scott, marriot, trcovw, friedman, rubin and ccc of each k-means labelling of the study frame."""
+    _, _, _, stats = _labelled(spark, root)
+    return _index_frame(spark, validity.scatter_indices(stats, SWEEP))
+
+
+def validity_centroid(spark: SparkSession, root: str) -> DataFrame:
+    """db, sdindex, sdbw and dindex of each k-means labelling of the study frame."""
+    _, _, labelled, stats = _labelled(spark, root)
+    return _index_frame(spark, validity.centroid_indices(labelled, stats, FEATURES, SWEEP, SWEEP[-1]))
+
+
+def validity_split(spark: SparkSession, root: str) -> DataFrame:
+    """duda, pseudot2 and beale: each labelling against the split it makes at k + 1."""
+    _, labels, _, stats = _labelled(spark, root)
+    rows, _ = validity.split_indices(stats, _parents(labels), SWEEP, len(FEATURES))
+    return _index_frame(spark, rows)
+
+
+def _pair_index_rows(spark: SparkSession, frame: DataFrame, labels: DataFrame, stats) -> list[tuple]:
+    sweep_only = labels.where(F.col("k").isin(SWEEP))
+    widths = {r["k"]: r["avg_width"] for r in mean_widths(frame, sweep_only).collect()}
+    pairs = pair_distances(frame, "row_no", FEATURES, ordered=False).persist()
+    try:
+        return validity.pair_indices(pairs, labels.where(F.col("k") > 1), stats, SWEEP, widths)
+    finally:
+        pairs.unpersist()
+
+
+def validity_pairwise(spark: SparkSession, root: str) -> DataFrame:
+    """cindex, dunn, mcclain, ptbiserial, frey, hubert and silhouette of each k-means labelling."""
+    frame, labels, _, stats = _labelled(spark, root)
+    return _index_frame(spark, _pair_index_rows(spark, frame, labels, stats))
+
+
+def all_indices(spark: SparkSession, root: str):
+    """Every validity index of the k-means sweep, and the union sizes of the split test."""
+    frame, labels, labelled, stats = _labelled(spark, root)
+    p = len(FEATURES)
+    split_rows, sizes = validity.split_indices(stats, _parents(labels), SWEEP, p)
+    rows = (validity.variance_indices(stats, SWEEP, p) + validity.scatter_indices(stats, SWEEP)
+            + validity.centroid_indices(labelled, stats, FEATURES, SWEEP, SWEEP[-1]) + split_rows
+            + _pair_index_rows(spark, frame, labels, stats))
+    return rows, sizes
+
+
+def best_k_from(spark: SparkSession, rows: list[tuple], sizes: dict[int, int]) -> DataFrame:
+    values: dict[str, dict[int, float]] = {}
+    for k, name, v in rows:
+        values.setdefault(name, {})[k] = v
+    chosen = validity.choose_k(values, len(FEATURES), sizes)
+    return spark.createDataFrame([(n, int(k), None if v is None else float(v)) for n, k, v in chosen],
+                                 "index_name string, k int, value double")
+
+
+def best_k_per_index(spark: SparkSession, root: str) -> DataFrame:
+    """The number of clusters each validity index chooses by its own rule."""
+    rows, sizes = all_indices(spark, root)
+    return best_k_from(spark, rows, sizes)
+
+
+def best_k_votes(spark: SparkSession, root: str) -> DataFrame:
+    """How many validity indices chose each number of clusters."""
+    return best_k_per_index(spark, root).groupBy("k").agg(F.count(F.lit(1)).alias("votes"))
+
+
+def silhouette_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette width of every stored row within its own scoring batch (raw features, exact).
+
+    Each batch is its own clustering, so pairs are formed within a batch only,
+    in bounded blocks, and a crowded batch is spread over many tasks.
+    """
+    shared_dir(spark)
+    snap = (table(spark, root, "scored_snapshot").where(F.col("cluster").isNotNull()).dropna(subset=FEATURES)
+            .withColumn("_g", F.coalesce(F.concat(F.lit("b"), F.col("batch_id").cast("string")), F.lit("none")))
+            .select("_g", "id", "batch_id", "cluster", *FEATURES).checkpoint(eager=True))
+    pairs = pair_distances(snap, "id", FEATURES, by=["_g"], ordered=True).select(
+        "_g", F.col("a_key").alias("r"), F.col("b_key").alias("c"), F.col("dist").alias("d"))
+    labels = snap.select("_g", "id", "cluster")
+    rows = silhouette_rows(pairs, labels, ["_g"], "id")
+    return rows.join(snap.select("id", "batch_id"), "id").select(
+        "id", "batch_id", "cluster", F.col("neighbour").cast("int").alias("neighbour"), "width")
+
+
+def silhouette_sampled(spark: SparkSession, root: str, per_cluster: int = 4000) -> DataFrame:
+    """Estimated mean silhouette width of the whole z-scored history per fixed-centre cluster, and overall."""
+    from farpoint.plans.scoring import history_fixed_scores
+    labelled = zscore(spark, root).join(history_fixed_scores(spark, root).select("row_no", "cluster"), "row_no")
+    return sampled_silhouette(labelled, "row_no", "cluster", FEATURES, per_cluster)
+
+
+def choose_k_study(spark: SparkSession, root: str) -> DataFrame:
+    """The whole study: profile, z-score, both sweeps, indices and votes, then labels at the chosen k.
+
+    Intermediate results are written under one run folder; the returned frame
+    is the study frame labelled at the k of the largest mean silhouette width.
+    """
+    out = run_dir(spark, "study")
+    column_variance(spark, root).write.parquet(f"{out}/variance")
+    column_mean_sd(spark, root).write.parquet(f"{out}/mean_sd")
+    column_summary(spark, root).write.parquet(f"{out}/summary")
+    pca_variance(spark, root).write.parquet(f"{out}/scree")
+    frame = study_frame(spark, root)
+    sweep = mean_widths(frame, medoid_labels(frame, SWEEP))
+    sweep.write.parquet(f"{out}/silhouette_sweep")
+    rows, sizes = all_indices(spark, root)
+    _index_frame(spark, rows).write.parquet(f"{out}/indices")
+    best = best_k_from(spark, rows, sizes)
+    best.write.parquet(f"{out}/best_k")
+    best.groupBy("k").agg(F.count(F.lit(1)).alias("votes")).write.parquet(f"{out}/votes")
+    k = choose_by_silhouette(sweep).first()["k"]
+    pam_l = medoid_labels(frame, [k]).select("row_no", F.col("cluster").alias("pam_cluster"))
+    km_l = kmeans_labels(frame, [k]).select("row_no", F.col("cluster").alias("kmeans_cluster"))
+    labels = pam_l.join(km_l, "row_no").select("row_no", F.lit(k).cast("int").alias("k"), "pam_cluster",
+                                               "kmeans_cluster")
+    labels.write.parquet(f"{out}/labels")
+    return spark.read.parquet(f"{out}/labels")
