@@ -95,7 +95,8 @@ class KeyedTable:
     # --- writes -----------------------------------------------------------------
     def _write_folder(self, df: DataFrame) -> str:
         name = f"w-{uuid.uuid4().hex}"
-        df.withColumn(BUCKET, self.bucket_of()).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{name}")
+        (df.withColumn(BUCKET, self.bucket_of()).repartition(self.buckets, BUCKET)
+         .write.partitionBy(BUCKET).parquet(f"{self.path}/data/{name}"))
         return name
 
     def replace(self, df: DataFrame) -> None:
