@@ -59,3 +59,15 @@ def scan_one_landed_hour(spark: SparkSession, root: str, topic: str = "card-tx",
                          hour: str = "09") -> DataFrame:
     """One landed hour folder of one topic, every line as it was landed."""
     return landing_hour_scan(spark, f"{root.rstrip('/')}/landed_lines.parquet", topic, day, hour)
+
+
+# Reference SQL for the plain ingest queries.
+MESSAGE_CONCAT_SQL = """
+SELECT DISTINCT ON (msg_topic, msg_partition, msg_offset) msg_topic, msg_partition, msg_offset,
+       CASE WHEN msg_value IS NULL THEN NULL ELSE coalesce(msg_key, '') || ',' || msg_value END AS line
+FROM topic_messages
+"""
+
+LANDING_HOUR_SCAN_SQL = """
+SELECT file_name, line_no, body FROM landed_lines WHERE topic = 'card-tx' AND day = '26-03-03' AND hour = '09'
+"""

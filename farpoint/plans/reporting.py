@@ -121,3 +121,49 @@ def attach_scores(spark: SparkSession, root: str) -> DataFrame:
     stored = scored(spark, root).select("id", "cluster", "umbral", "batch_id")
     return msgs.join(stored, "id", "inner").select("msg_partition", "msg_offset", "id", "amount", "cluster",
                                                    "umbral", "batch_id")
+
+
+# Reference SQL for the reports above, run on other engines over the same tables to check them.
+_REPORT_COLS = "id, amount, class, cluster, umbral"
+
+RANKED_REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY umbral ASC NULLS FIRST, id ASC) AS rank, {_REPORT_COLS}
+FROM scored_snapshot
+"""
+
+KNOWN_FRAUD_REPORT_SQL = f"SELECT {_REPORT_COLS} FROM scored_snapshot WHERE class = 1"
+
+KNOWN_FRAUD_RANKED_SQL = """
+WITH ranked AS (
+  SELECT id, amount, class, cluster, umbral,
+         row_number() OVER (ORDER BY umbral ASC NULLS FIRST, id ASC) AS rank_asc,
+         count(*) OVER () AS total_rows
+  FROM scored_snapshot)
+SELECT id, amount, cluster, umbral, rank_asc, total_rows + 1 - rank_asc AS rank_from_top, total_rows
+FROM ranked WHERE class = 1
+"""
+
+CLUSTER_MEANS_SQL = (
+    "SELECT batch_id, cluster, count(*) AS n_rows, "
+    + ", ".join(f"avg(v{i}) AS mean_v{i}" for i in range(1, 29))
+    + ", avg(amount) AS mean_amount FROM scored_snapshot WHERE cluster IS NOT NULL GROUP BY batch_id, cluster"
+)
+
+CLUSTER_FRAUD_PROFILE_SQL = """
+SELECT batch_id, cluster, count(*) AS n_rows,
+       CAST(sum(CASE WHEN class = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_fraud,
+       sum(CASE WHEN class = 1 THEN 1 ELSE 0 END) / count(*) AS fraud_share,
+       avg(umbral) AS mean_umbral, max(umbral) AS max_umbral
+FROM scored_snapshot GROUP BY batch_id, cluster
+"""
+
+CSV_REPORT_SINK_SQL = f"SELECT {_REPORT_COLS} FROM scored_snapshot"
+
+KEYED_TABLE_REPLACE_SQL = "SELECT * FROM scored_snapshot WHERE class = 1"
+
+BATCH_REPORT_JOB_SQL = f"""
+SELECT 'order' AS report, row_number() OVER (ORDER BY umbral ASC NULLS FIRST, id ASC) AS rank, {_REPORT_COLS}
+FROM scored_snapshot
+UNION ALL
+SELECT 'real_fraud' AS report, CAST(NULL AS BIGINT) AS rank, {_REPORT_COLS} FROM scored_snapshot WHERE class = 1
+"""

@@ -367,3 +367,30 @@ def choose_k_study(spark: SparkSession, root: str) -> DataFrame:
                                                "kmeans_cluster")
     labels.write.parquet(f"{out}/labels")
     return spark.read.parquet(f"{out}/labels")
+
+
+# Reference SQL for the profiling queries (features are v1..v28; rows with a null feature are left out).
+_V = [f"v{i}" for i in range(1, 29)]
+_COMPLETE = "SELECT * FROM card_history WHERE " + " AND ".join(f"{v} IS NOT NULL" for v in _V)
+
+SELECT_FEATURES_SQL = "SELECT row_no, " + ", ".join(_V) + " FROM card_history"
+
+FIRST_ROWS_SQL = "SELECT * FROM card_history ORDER BY row_no LIMIT 5000"
+
+COLUMN_VARIANCE_SQL = " UNION ALL ".join(
+    f"SELECT '{v}' AS feature, var_samp({v}) AS variance FROM ({_COMPLETE})" for v in _V)
+
+COLUMN_MEAN_SD_SQL = " UNION ALL ".join(
+    f"SELECT '{v}' AS feature, avg({v}) AS mean, stddev_samp({v}) AS sd FROM ({_COMPLETE})" for v in _V)
+
+ZSCORE_SQL = (
+    "SELECT row_no, " + ", ".join(
+        f"CASE WHEN stddev_samp({v}) OVER () > 0 THEN ({v} - avg({v}) OVER ()) / stddev_samp({v}) OVER () "
+        f"ELSE 0.0 END AS {v}" for v in _V)
+    + f" FROM ({_COMPLETE})"
+)
+
+COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{v}' AS feature, min({v}) AS min_value, quantile_cont({v}, 0.25) AS q1, "
+    f"quantile_cont({v}, 0.5) AS median, avg({v}) AS mean, quantile_cont({v}, 0.75) AS q3, "
+    f"max({v}) AS max_value FROM ({ZSCORE_SQL})" for v in _V)
