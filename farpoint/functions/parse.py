@@ -11,8 +11,11 @@ its column's kind:
 * ``v1``..``v28`` and ``amount``: finite decimal numbers, exponent allowed;
 * ``class``: an integer within 32 bits.
 
-Everything here is a native Spark expression, so parsing runs inside
-whole-stage code generation with no Python on the row path.  Regular
+Everything here is a native Spark expression, so parsing runs on the JVM with
+no Python on the row path.  Callers split and clean a line once into an array
+column and type the fields from that column (see
+``farpoint.operators.parsing.parse_lines``), so the regular expressions run
+once per line rather than once per field.  Regular
 expressions end in ``\\z`` (end of input) rather than ``$``, which in Java also
 matches before a final line terminator.
 """
@@ -87,25 +90,30 @@ def typed_field(name: str, text: Column) -> Column:
     return finite_double_value(text)
 
 
-def parse_struct(line: Column, sep: str = ",") -> Column:
-    """A struct with the 32 typed fields and ``reason`` (null when the line is valid).
+def clean_fields(line: Column, sep: str = ",") -> Column:
+    """The line's fields, each trimmed and unquoted, as one array (computed once per line)."""
+    return F.transform(split_fields(line, sep), clean_field)
 
-    reason is ``field_count`` when the line does not have exactly 32 fields,
-    otherwise ``empty_field`` when a cleaned field is empty, otherwise
-    ``bad_value`` when a field is not a number of its column's kind.
+
+def typed_values(fields: Column) -> list[Column]:
+    """The 32 typed values read from a cleaned field array; null where a field is invalid or missing."""
+    return [typed_field(name, F.try_element_at(fields, F.lit(i + 1))).alias(name)
+            for i, name in enumerate(TX_COLUMNS)]
+
+
+def failure_reason(line: Column, fields: Column, values: list[Column]) -> Column:
+    """The first reason a line is invalid, or null.
+
+    ``field_count`` when the line does not have exactly 32 fields, otherwise
+    ``empty_field`` when a cleaned field is empty, otherwise ``bad_value`` when
+    a field is not a number of its column's kind.
     """
-    fields = F.transform(split_fields(line, sep), clean_field)
-    texts = [F.try_element_at(fields, F.lit(i + 1)) for i in range(N_FIELDS)]
-    values = [typed_field(name, t) for name, t in zip(TX_COLUMNS, texts)]
     any_bad = F.lit(False)
     for v in values:
         any_bad = any_bad | v.isNull()
-    reason = (
-        F.when(line.isNull() | (F.size(fields) != N_FIELDS), F.lit("field_count"))
-        .when(F.exists(fields, lambda f: f == ""), F.lit("empty_field"))
-        .when(any_bad, F.lit("bad_value"))
-    )
-    return F.struct(*[v.alias(n) for n, v in zip(TX_COLUMNS, values)], reason.alias("reason"))
+    return (F.when(line.isNull() | (F.size(fields) != N_FIELDS), F.lit("field_count"))
+            .when(F.exists(fields, lambda f: f == ""), F.lit("empty_field"))
+            .when(any_bad, F.lit("bad_value")))
 
 
 def message_concat(key: Column, value: Column, sep: str = ",") -> Column:

@@ -41,13 +41,17 @@ def lloyd_until_stable(points: DataFrame, by: list[str], key: str, dims: list[st
                 break
             table = centre_table(spark, by, types, {k: cur[k] for k in active})
             lab = nearest_centres(points, by, key, dims, table).select(*by, key, "cluster").persist()
-            changed: dict[tuple, int] = {}
+            step = points.join(lab, [*by, key])
             if prev is not None:
-                diff = (lab.join(prev.withColumnRenamed("cluster", "_prev"), [*by, key])
-                        .where(F.col("cluster") != F.col("_prev")).groupBy(*by).count().collect())
-                changed = {key_of(r, by): r["count"] for r in diff}
-            means = (points.join(lab, [*by, key]).groupBy(*by, "cluster")
-                     .agg(*[F.avg(c).alias(c) for c in dims]).collect())
+                step = step.join(prev.withColumnRenamed("cluster", "_prev"), [*by, key])
+                moved_flag = (F.col("cluster") != F.col("_prev")).cast("long")
+            else:
+                moved_flag = F.lit(1).cast("long")
+            means = (step.groupBy(*by, "cluster")
+                     .agg(F.sum(moved_flag).alias("_chg"), *[F.avg(c).alias(c) for c in dims]).collect())
+            changed: dict[tuple, int] = {}
+            for r in means:
+                changed[key_of(r, by)] = changed.get(key_of(r, by), 0) + r["_chg"]
             moved = {k: cur[k].copy() for k in active}
             for r in means:
                 moved[key_of(r, by)][r["cluster"]] = [r[c] for c in dims]

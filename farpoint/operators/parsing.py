@@ -9,12 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.parse import parse_struct
+from farpoint.functions.parse import clean_fields, failure_reason, typed_values
 from farpoint.schema import TX_COLUMNS
 
 ON_ERROR = ("fail", "quarantine")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions than cores.
+
+    Parsing is CPU-bound, so a few large input splits would leave most cores
+    idle; a large input already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def parse_lines(df: DataFrame, line_col: str, keep: list[str] | None = None, sep: str = ",") -> DataFrame:
+    """``keep`` columns, the line as ``_line``, the 32 typed fields and ``reason`` (null for a valid line).
+
+    The cleaned field array is bound once per line (a one-element
+    ``transform`` acts as a let-binding), and every field and the reason read
+    that binding.  A filter on ``reason`` that Spark pushes below this
+    projection therefore still splits each line once, not once per field.
+    """
+    keep = list(keep or [])
+    line = F.col(line_col)
+    df = spread(df)
+
+    def per_line(fields):
+        values = typed_values(fields)
+        return F.struct(*values, failure_reason(line, fields, values).alias("reason"))
+
+    bound = F.element_at(F.transform(F.array(clean_fields(line, sep)), per_line), 1)
+    return df.select(*keep, line.alias("_line"), bound.alias("_p")).select(
+        *keep, "_line", *[F.col(f"_p.{c}").alias(c) for c in TX_COLUMNS], F.col("_p.reason").alias("reason"))
+
+
 def parse_transactions(df: DataFrame, line_col: str, keep: list[str] | None = None, sep: str = ",",
                        on_error: str = "fail") -> DataFrame:
     """The valid lines of ``df[line_col]`` as ``keep`` columns followed by the 32 typed fields.
@@ -26,21 +59,21 @@ def parse_transactions(df: DataFrame, line_col: str, keep: list[str] | None = No
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     keep = list(keep or [])
-    parsed = df.select(*keep, parse_struct(F.col(line_col), sep).alias("_p"))
+    parsed = parse_lines(df, line_col, keep, sep)
     if on_error == "fail":
         parsed = parsed.where(
-            F.when(F.col("_p.reason").isNull(), F.lit(True))
-            .otherwise(F.raise_error(F.concat(F.lit("invalid transaction line: "), F.col("_p.reason"))))
+            F.when(F.col("reason").isNull(), F.lit(True))
+            .otherwise(F.raise_error(F.concat(F.lit("invalid transaction line: "), F.col("reason"))))
         )
     else:
-        parsed = parsed.where(F.col("_p.reason").isNull())
-    return parsed.select(*keep, *[F.col(f"_p.{c}").alias(c) for c in TX_COLUMNS])
+        parsed = parsed.where(F.col("reason").isNull())
+    return parsed.select(*keep, *TX_COLUMNS)
 
 
 def quarantine(df: DataFrame, line_col: str, keep: list[str] | None = None, sep: str = ",") -> DataFrame:
     """The invalid lines of ``df[line_col]`` with ``keep`` columns, the line and the first reason it fails."""
     keep = list(keep or [])
-    out = df.select(*keep, F.col(line_col), parse_struct(F.col(line_col), sep).getField("reason").alias("reason"))
+    out = parse_lines(df, line_col, keep, sep).select(*keep, F.col("_line").alias(line_col), "reason")
     return out.where(F.col("reason").isNotNull())
 
 

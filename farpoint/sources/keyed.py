@@ -38,9 +38,15 @@ def latest_per_key(updates: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 class KeyedTable:
-    """A Parquet table keyed by ``key`` under ``path``, with atomic publishing."""
+    """A Parquet table keyed by ``key`` under ``path``, with atomic publishing.
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "id", buckets: int = 64):
+    ``buckets`` fixes the table's layout for its whole life: size it so one
+    bucket is a few hundred megabytes at the expected table size (thousands of
+    buckets for a table of many terabytes).  Each write is shuffled into one
+    task per bucket and one file per bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "id", buckets: int = 16):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
 
     # --- layout ---------------------------------------------------------------

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farpoint.functions.parse import parse_struct
+from farpoint.operators.parsing import parse_lines
 from farpoint.operators.detector import centres_frame, fit_score, validate
 from farpoint.operators.ranking import global_rank, score_order
 from farpoint.schema import KEYED_COLUMNS, REPORT_COLUMNS, TX_COLUMNS
@@ -86,9 +86,10 @@ def read_text_landing(spark: SparkSession, root: str, record_separator: str = RE
 
 
 def _split(batch: DataFrame):
-    parsed = batch.select(*ENVELOPE, "msg_value", parse_struct(F.col("msg_value")).alias("_p"))
-    valid = parsed.where(F.col("_p.reason").isNull()).select(*ENVELOPE, *[F.col(f"_p.{c}").alias(c) for c in TX_COLUMNS])
-    bad = parsed.where(F.col("_p.reason").isNotNull()).select(*ENVELOPE, "msg_value", F.col("_p.reason").alias("reason"))
+    """(valid typed rows, quarantined values with reason) of one micro-batch, from a single parse."""
+    parsed = parse_lines(batch, "msg_value", ENVELOPE)
+    valid = parsed.where(F.col("reason").isNull()).select(*ENVELOPE, *TX_COLUMNS)
+    bad = parsed.where(F.col("reason").isNotNull()).select(*ENVELOPE, F.col("_line").alias("msg_value"), "reason")
     return valid, bad
 
 
