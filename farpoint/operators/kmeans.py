@@ -1,12 +1,15 @@
 """Lloyd's k-means that stops when no assignment changes, for one or many k at once.
 
-Rows carry a model key (for a sweep, the number of clusters ``k``); the centres
-of every model sit in one small table with one row per model, broadcast and
-joined on that key (see ``farpoint.operators.nearest``).  A step assigns each row to its nearest centre (squared
-Euclidean distance, ties to the lowest index) and moves each centre to the mean
-of its rows; a centre with no rows stays.  Each step is one aggregation that
-advances every unfinished model, and counts how many rows changed cluster so
-that a model stops after the first step that changes none.
+Rows carry a model key (for a sweep, the number of clusters ``k``).  A step
+assigns each row to its nearest centre (squared Euclidean distance, ties to
+the lowest index) and moves each centre to the mean of its rows; a centre with
+no rows stays.  The assignment runs in Arrow batches against the broadcast
+centres of every unfinished model (a few k x p arrays), and the move is one
+Spark aggregation per step that advances every unfinished model and counts
+how many rows changed cluster, so a model stops after the first step that
+changes none.  Final labels and distances are computed with Spark expressions
+(``farpoint.operators.nearest``) that add squared differences in the same
+order, so both agree bit for bit.
 """
 
 from __future__ import annotations
@@ -14,10 +17,45 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farpoint.functions.distance import squared_sql
 from farpoint.operators.nearest import centre_table, nearest_centres
 from farpoint.operators.stats import key_of
+from farpoint.session import ship_package
+
+
+def nearest_index(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of the nearest centre for each row of ``x`` (ties to the lowest index).
+
+    Squared differences are added feature by feature in column order, the same
+    order as the Spark expressions, so distances agree bit for bit.
+    """
+    acc = (x[:, None, 0] - centres[None, :, 0]) ** 2
+    for d in range(1, x.shape[1]):
+        acc = acc + (x[:, None, d] - centres[None, :, d]) ** 2
+    return acc.argmin(axis=1)
+
+
+def _assign_step(batches, by: list[str], dims: list[str], shared):
+    """Arrow batches of rows in, the same rows with ``cluster`` and ``_chg`` (moved since last step) out."""
+    models = shared.value
+    for pdf in batches:
+        cluster = np.zeros(len(pdf), dtype=np.int32)
+        changed = np.ones(len(pdf), dtype=np.int64)
+        keys = list(zip(*[pdf[c] for c in by])) if len(pdf) else []
+        groups: dict[tuple, list[int]] = {}
+        for i, k in enumerate(keys):
+            groups.setdefault(tuple(k), []).append(i)
+        x_all = pdf[dims].to_numpy(dtype=float)
+        for k, idx in groups.items():
+            cur, prev = models[k]
+            x = x_all[idx]
+            now = nearest_index(x, cur)
+            cluster[idx] = now
+            if prev is not None:
+                changed[idx] = (now != nearest_index(x, prev)).astype(np.int64)
+        yield pdf.assign(cluster=cluster, _chg=changed)
 
 
 def lloyd_until_stable(points: DataFrame, by: list[str], key: str, dims: list[str], start: dict[tuple, np.ndarray],
@@ -25,48 +63,40 @@ def lloyd_until_stable(points: DataFrame, by: list[str], key: str, dims: list[st
     """Run every model to a step that changes no assignment, or ``max_steps`` steps.
 
     Returns, per model key, the centres the last assignment used, the centres
-    after the last move, and the number of steps taken.  Each step stores its
-    assignment (a few columns per row) so the next step can count changes.
+    after the last move, and the number of steps taken.  A step is one pass:
+    rows are assigned in Arrow batches against the broadcast centres (and
+    against the previous step's centres, to count moves), then Spark averages
+    the new centres per (model, cluster) with map-side partial aggregation.
     """
     spark = points.sparkSession
-    types = {c: points.schema[c].dataType.simpleString() for c in by}
+    ship_package(spark)
     cur = {k: np.array(v, dtype=float) for k, v in start.items()}
     before: dict[tuple, np.ndarray] = {}
     steps = {k: 0 for k in cur}
     active = set(cur)
-    prev = None
-    try:
-        for _ in range(max_steps):
-            if not active:
-                break
-            table = centre_table(spark, by, types, {k: cur[k] for k in active})
-            lab = nearest_centres(points, by, key, dims, table).select(*by, key, "cluster").persist()
-            step = points.join(lab, [*by, key])
-            if prev is not None:
-                step = step.join(prev.withColumnRenamed("cluster", "_prev"), [*by, key])
-                moved_flag = (F.col("cluster") != F.col("_prev")).cast("long")
-            else:
-                moved_flag = F.lit(1).cast("long")
-            means = (step.groupBy(*by, "cluster")
-                     .agg(F.sum(moved_flag).alias("_chg"), *[F.avg(c).alias(c) for c in dims]).collect())
-            changed: dict[tuple, int] = {}
-            for r in means:
-                changed[key_of(r, by)] = changed.get(key_of(r, by), 0) + r["_chg"]
-            moved = {k: cur[k].copy() for k in active}
-            for r in means:
-                moved[key_of(r, by)][r["cluster"]] = [r[c] for c in dims]
-            for k in list(active):
-                before[k] = cur[k]
-                cur[k] = moved[k]
-                steps[k] += 1
-                if steps[k] >= 2 and changed.get(k, 0) == 0:
-                    active.discard(k)
-            if prev is not None:
-                prev.unpersist()
-            prev = lab
-    finally:
-        if prev is not None:
-            prev.unpersist()
+    rows = points.select(*by, key, *dims)
+    out_schema = rows.schema.add("cluster", T.IntegerType()).add("_chg", T.LongType())
+    for _ in range(max_steps):
+        if not active:
+            break
+        shared = spark.sparkContext.broadcast({k: (cur[k], before.get(k)) for k in active})
+        live = rows.where(F.struct(*by).isin([F.struct(*[F.lit(v) for v in k]) for k in active]))
+        assigned = live.mapInPandas(lambda it, s=shared: _assign_step(it, by, dims, s), out_schema)
+        means = (assigned.groupBy(*by, "cluster")
+                 .agg(F.sum("_chg").alias("_chg"), *[F.avg(c).alias(c) for c in dims]).collect())
+        shared.unpersist()
+        moved = {k: cur[k].copy() for k in active}
+        changed: dict[tuple, int] = {}
+        for r in means:
+            k = key_of(r, by)
+            moved[k][r["cluster"]] = [r[c] for c in dims]
+            changed[k] = changed.get(k, 0) + r["_chg"]
+        for k in list(active):
+            before[k] = cur[k]
+            cur[k] = moved[k]
+            steps[k] += 1
+            if steps[k] >= 2 and changed.get(k, 0) == 0:
+                active.discard(k)
     return before, cur, steps
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from farpoint.session import ship_package
+
 
 def silhouette_rows(pairs: DataFrame, labels: DataFrame, by: list[str], key: str) -> DataFrame:
     """Per labelled row: ``by..., key, cluster, a, b, neighbour, width``.
@@ -104,6 +106,7 @@ def sampled_silhouette(df: DataFrame, key: str, cluster: str, cols: list[str], p
     is checked before it is broadcast.
     """
     spark = df.sparkSession
+    ship_package(spark)
     n_clusters = df.select(cluster).distinct().count()
     if n_clusters * per_cluster > MAX_SAMPLE_ROWS:
         raise ValueError(f"{n_clusters} clusters x {per_cluster} sample rows exceed {MAX_SAMPLE_ROWS}")

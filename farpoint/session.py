@@ -55,6 +55,33 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/farpoint/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``farpoint`` importable by Python workers, for the steps that run NumPy inside tasks.
+
+    On a cluster, ship the package with ``--py-files`` or install it on the
+    executors.  In local mode the package is zipped and added to the session
+    once, so workers started from any folder can import it.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.getConf().get("spark.farpoint.shipped", "") == "1":
+        return
+    if getattr(sc, "_farpoint_shipped", False):
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="farpoint-pkg-"), "farpoint.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    sc._farpoint_shipped = True
+
+
 def table(spark: SparkSession, root: str, name: str):
     """Read the named Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
