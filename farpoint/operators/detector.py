@@ -173,17 +173,19 @@ def assign(points: DataFrame, by: list[str], dims: list[str], centres: dict[tupl
     kmax = max(len(c) for c in centres.values())
     rows, schema = _centre_rows(points, by, centres, len(dims), kmax)
     helper = [f"_c{j}_{d}" for j in range(kmax) for d in range(len(dims))]
-    # Centres travel as a small broadcast table rather than literals, so every
-    # k-means step reuses the same generated code.
-    side = model_frame(points.sparkSession, rows, schema)
-    for c in by:
-        side = side.withColumnRenamed(c, f"_m_{c}")
-    side = F.broadcast(side) if len(rows) <= BROADCAST_ROWS else side
-    cond = None
-    for c in by:
-        e = points[c].eqNullSafe(side[f"_m_{c}"])
-        cond = e if cond is None else cond & e
-    joined = points.join(side, cond, "left").drop(*[f"_m_{c}" for c in by])
+    if by == [GROUP] and len(rows) == 1:
+        # One model: its k x n centres are a handful of literals, cheaper than a broadcast per step.
+        joined = _attach(points, by, rows, schema, True)
+    else:
+        side = model_frame(points.sparkSession, rows, schema)
+        for c in by:
+            side = side.withColumnRenamed(c, f"_m_{c}")
+        side = F.broadcast(side) if len(rows) <= BROADCAST_ROWS else side
+        cond = None
+        for c in by:
+            e = points[c].eqNullSafe(side[f"_m_{c}"])
+            cond = e if cond is None else cond & e
+        joined = points.join(side, cond, "left").drop(*[f"_m_{c}" for c in by])
     best = nearest_centre(dims, kmax)
     return (joined.withColumn("_best", best)
             .withColumns({"cluster": F.col("_best.cluster"), "dist2": F.col("_best.dist2")})
