@@ -1,7 +1,7 @@
 """Distance expressions, written as SQL text.
 
-Large distance expressions (a row against up to 20 centres over 28 features)
-are generated as SQL and parsed once on the JVM; building them call by call
+Distance expressions over many features (28 per row, or a pair of 28-long
+arrays) are generated as SQL and parsed once on the JVM; building them call by call
 from Python costs thousands of round trips per step.  Every distance is
 summed in column order with the same ``(x - y) * (x - y)`` form, so a row's
 distance to itself is exactly 0 and distances computed in different queries
@@ -39,65 +39,3 @@ def squared_distance(a: list[str], b: list[str]) -> Column:
 def euclidean_distance(a: list[str], b: list[str]) -> Column:
     """Euclidean distance between two lists of columns."""
     return F.expr(f"sqrt({squared_sql(tuple(a), tuple(b))})")
-
-
-@lru_cache(maxsize=256)
-def nearest_sql(dims: tuple[str, ...], prefix: str, kmax: int, root: bool = False) -> str:
-    """SQL for struct(dist2, cluster) of the nearest ``{prefix}{j}_{d}`` centre; null centres are skipped.
-
-    Struct ordering compares the distance first, then the index, so ties go to
-    the lowest index.  With ``root=True`` the distance is the square root.
-    """
-    parts = []
-    for j in range(kmax):
-        cen = tuple(f"{prefix}{j}_{d}" for d in range(len(dims)))
-        dist = squared_sql(dims, cen)
-        dist = f"sqrt({dist})" if root else dist
-        parts.append(f"CASE WHEN {_q(cen[0])} IS NOT NULL THEN named_struct('dist2', {dist}, 'cluster', {j}) END")
-    return parts[0] if kmax == 1 else f"least({', '.join(parts)})"
-
-
-def _element(arr: str, j: int, d: int) -> str:
-    return f"{_q(arr)}[{j}][{d}]"
-
-
-@lru_cache(maxsize=256)
-def array_centre_sql(dims: tuple[str, ...], arr: str, j: int, root: bool) -> str:
-    """SQL for the distance to centre ``j`` of the array-of-arrays column ``arr``; null when it has no such centre."""
-    terms = " + ".join(f"(({_q(x)} - {_element(arr, j, d)}) * ({_q(x)} - {_element(arr, j, d)}))"
-                       for d, x in enumerate(dims))
-    dist = f"sqrt({terms})" if root else terms
-    return f"CASE WHEN size({_q(arr)}) > {j} THEN {dist} END"
-
-
-@lru_cache(maxsize=256)
-def nearest_in_array_sql(dims: tuple[str, ...], arr: str, kmax: int, root: bool = False) -> str:
-    """SQL for struct(dist2, cluster) of the nearest centre of ``arr`` (ties to the lowest index)."""
-    parts = [f"CASE WHEN size({_q(arr)}) > {j} THEN named_struct('dist2', {array_centre_sql(dims, arr, j, root)}, "
-             f"'cluster', {j}) END" for j in range(kmax)]
-    return parts[0] if kmax == 1 else f"least({', '.join(parts)})"
-
-
-@lru_cache(maxsize=256)
-def distance_in_array_sql(dims: tuple[str, ...], arr: str, kmax: int, cluster: str) -> str:
-    """SQL for the squared distance to centre number ``cluster`` of ``arr``."""
-    cases = " ".join(f"WHEN {_q(cluster)} = {j} THEN {array_centre_sql(dims, arr, j, False)}" for j in range(kmax))
-    return f"CASE {cases} END"
-
-
-@lru_cache(maxsize=256)
-def centre_distance_sql(dims: tuple[str, ...], prefix: str, j: int, root: bool = True) -> str:
-    """SQL for the (unsquared by default) distance to centre ``j``, null when that centre is absent."""
-    cen = tuple(f"{prefix}{j}_{d}" for d in range(len(dims)))
-    dist = squared_sql(dims, cen)
-    return f"CASE WHEN {_q(cen[0])} IS NOT NULL THEN {'sqrt(' + dist + ')' if root else dist} END"
-
-
-@lru_cache(maxsize=256)
-def distance_to_sql(dims: tuple[str, ...], prefix: str, kmax: int, cluster: str) -> str:
-    """SQL for the squared distance to centre number ``cluster`` of the ``prefix`` columns."""
-    cases = []
-    for j in range(kmax):
-        cen = tuple(f"{prefix}{j}_{d}" for d in range(len(dims)))
-        cases.append(f"WHEN {_q(cluster)} = {j} THEN {squared_sql(dims, cen)}")
-    return f"CASE {' '.join(cases)} END"

@@ -85,15 +85,3 @@ def ship_package(spark: SparkSession) -> None:
 def table(spark: SparkSession, root: str, name: str):
     """Read the named Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def broadcast_if_small(df, max_rows: int = 100_000):
-    """Broadcast ``df`` when its row count is proven small, else leave the join to the planner.
-
-    Used for model tables (one row per group or centre) that are joined back to
-    the data; their size is counted, not assumed.
-    """
-    from pyspark.sql import functions as F
-
-    n = df.count()
-    return (F.broadcast(df) if n <= max_rows else df), n
