@@ -181,8 +181,9 @@ def best_k_silhouette(spark: SparkSession, root: str) -> DataFrame:
 def study_labels_best_k(spark: SparkSession, root: str) -> DataFrame:
     """Study rows labelled at the chosen k by k-medoids and by k-means."""
     frame = study_frame(spark, root)
-    k = choose_by_silhouette(mean_widths(frame, medoid_labels(frame, SWEEP))).first()["k"]
-    pam_l = medoid_labels(frame, [k]).select("row_no", F.col("cluster").alias("pam_cluster"))
+    pam_all = medoid_labels(frame, SWEEP)
+    k = choose_by_silhouette(mean_widths(frame, pam_all)).first()["k"]
+    pam_l = pam_all.where(F.col("k") == k).select("row_no", F.col("cluster").alias("pam_cluster"))
     km_l = kmeans_labels(frame, [k]).select("row_no", F.col("cluster").alias("kmeans_cluster"))
     return pam_l.join(km_l, "row_no").select("row_no", F.lit(k).cast("int").alias("k"), "pam_cluster",
                                              "kmeans_cluster")
@@ -285,15 +286,15 @@ def validity_pairwise(spark: SparkSession, root: str) -> DataFrame:
     return _index_frame(spark, _pair_index_rows(spark, frame, labels, stats))
 
 
-def all_indices(spark: SparkSession, root: str):
-    """Every validity index of the k-means sweep, and the union sizes of the split test."""
+def all_indices(spark: SparkSession, root: str, with_labels: bool = False):
+    """Every validity index of the k-means sweep and the union sizes of the split test (and the labels)."""
     frame, labels, labelled, stats = _labelled(spark, root)
     p = len(FEATURES)
     split_rows, sizes = validity.split_indices(stats, _parents(labels), SWEEP, p)
     rows = (validity.variance_indices(stats, SWEEP, p) + validity.scatter_indices(stats, SWEEP)
             + validity.centroid_indices(labelled, stats, FEATURES, SWEEP, SWEEP[-1]) + split_rows
             + _pair_index_rows(spark, frame, labels, stats))
-    return rows, sizes
+    return (rows, sizes, labels) if with_labels else (rows, sizes)
 
 
 def best_k_from(spark: SparkSession, rows: list[tuple], sizes: dict[int, int]) -> DataFrame:
@@ -353,16 +354,17 @@ def choose_k_study(spark: SparkSession, root: str) -> DataFrame:
     column_summary(spark, root).write.parquet(f"{out}/summary")
     pca_variance(spark, root).write.parquet(f"{out}/scree")
     frame = study_frame(spark, root)
-    sweep = mean_widths(frame, medoid_labels(frame, SWEEP))
+    pam_all = medoid_labels(frame, SWEEP)
+    sweep = mean_widths(frame, pam_all)
     sweep.write.parquet(f"{out}/silhouette_sweep")
-    rows, sizes = all_indices(spark, root)
+    rows, sizes, km_all = all_indices(spark, root, with_labels=True)
     _index_frame(spark, rows).write.parquet(f"{out}/indices")
     best = best_k_from(spark, rows, sizes)
     best.write.parquet(f"{out}/best_k")
     best.groupBy("k").agg(F.count(F.lit(1)).alias("votes")).write.parquet(f"{out}/votes")
     k = choose_by_silhouette(sweep).first()["k"]
-    pam_l = medoid_labels(frame, [k]).select("row_no", F.col("cluster").alias("pam_cluster"))
-    km_l = kmeans_labels(frame, [k]).select("row_no", F.col("cluster").alias("kmeans_cluster"))
+    pam_l = pam_all.where(F.col("k") == k).select("row_no", F.col("cluster").alias("pam_cluster"))
+    km_l = km_all.where(F.col("k") == k).select("row_no", F.col("cluster").alias("kmeans_cluster"))
     labels = pam_l.join(km_l, "row_no").select("row_no", F.lit(k).cast("int").alias("k"), "pam_cluster",
                                                "kmeans_cluster")
     labels.write.parquet(f"{out}/labels")
