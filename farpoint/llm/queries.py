@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import decontamination, fingerprints, language, line_templates, near_dedup, pieces, token_counts, toxicity
+from farpoint.llm import decontamination, fingerprints, language, line_templates, near_dedup, phrase_dedup, pieces, substring_dedup, token_counts, toxicity
 from farpoint.session import run_dir, table
 
 
@@ -88,3 +88,15 @@ def drop_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text", F.length("text").cast("long").alias("before"))
     cleaned = line_templates.drop_recurring_lines(docs)
     return cleaned.select("doc_id", "text", (F.col("before") - F.length("text")).alias("n_removed"))
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that also start elsewhere."""
+    found = substring_dedup.remove_repeats(table(spark, root, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def remove_recurring_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without windows of 13 words that an earlier document has."""
+    found = phrase_dedup.remove_recurring_phrases(table(spark, root, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))

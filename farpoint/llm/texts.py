@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,18 +25,19 @@ def annotate(
     frame: DataFrame,
     text: str,
     keep: Sequence[str],
-    start: Callable[[], Callable[[pa.LargeStringArray], list[pa.Array]]],
+    start: Callable[[], Callable[..., list[pa.Array]]],
     fields: Sequence[T.StructField],
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """Add columns computed from one text column to the ``keep`` columns of ``frame``.
 
     ``start`` runs once per task and returns the function that turns a slice of
-    texts (null read as empty) into one Arrow array per field.  The kept columns
-    travel in a struct, so their names never clash with those used here; the
+    texts (null read as empty) into one Arrow array per field; it also gets the
+    columns named in ``more``.  The kept columns travel in a struct, so their names never clash with those used here; the
     result has them first and then ``fields``, and may repeat a name.
     """
-    source = frame.select(F.struct(*[frame[c] for c in keep]).alias("kept"), frame[text].cast("string").alias("text"))
-    schema = T.StructType([source.schema["kept"], *fields])
+    source = frame.select(F.struct(*[frame[c] for c in keep]).alias("kept"), frame[text].cast("string").alias("text"), *[frame[c].alias(f"more{i}") for i, c in enumerate(more)])
+    schema = T.StructType([source.schema["kept"], *[T.StructField(f"out{i}", f.dataType) for i, f in enumerate(fields)]])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,9 +45,9 @@ def annotate(
         for batch in batches:
             texts = as_texts(batch.column(1))
             for lo, hi in slices(texts):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *work(texts.slice(lo, hi - lo))], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *work(texts.slice(lo, hi - lo), *[c.slice(lo, hi - lo) for c in batch.columns[2:]])], names)
 
-    return source.mapInArrow(run, schema).select("kept.*", *[f.name for f in fields])
+    return source.mapInArrow(run, schema).select("kept.*", *[F.col(f"out{i}").alias(f.name) for i, f in enumerate(fields)])
 
 
 def as_texts(column: pa.Array) -> pa.LargeStringArray:
@@ -167,6 +168,25 @@ def winnow(hashes: np.ndarray, left: np.ndarray, k: int, span: int) -> np.ndarra
     return np.flatnonzero((hashes == most) & (left >= k) & (most > 0))
 
 
+def assigned(hashes: np.ndarray, left: np.ndarray, k: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Divide all windows of ``span`` values among their least k-grams, the first of equal ones.
+
+    Returns the chosen k-grams' positions and, for each, its first window and the
+    number of windows.  Equal windows belong to equal k-grams at the same place.
+    """
+    least, at, width, have = hashes.copy(), np.arange(len(hashes)), span - k + 1, 1
+    while have < width:
+        step = min(have, width - have)
+        lower = np.flatnonzero(least[step:] < least[:-step])
+        later = least[lower + step], at[lower + step]
+        least[lower], at[lower] = later
+        have += step
+    windows = np.flatnonzero(left >= span)
+    chosen = at[windows]
+    new = np.flatnonzero(np.diff(chosen, prepend=-1) != 0)
+    return chosen[new], windows[new], np.diff(np.append(new, len(windows)))
+
+
 def _running(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """pick over values[i:i + width], cut off at the end."""
     out, have = values.copy(), 1
@@ -195,3 +215,22 @@ def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of values[first[i]:first[i + 1]]."""
     sums = np.concatenate([[0], np.cumsum(values)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def text_key(text: Column) -> Column:
+    """Two hashes that stand for a text; null counts as empty."""
+    body = F.coalesce(text.cast("string"), F.lit(""))
+    return F.struct(F.xxhash64(body).alias("u"), F.xxhash64(F.lit(1), body).alias("v"))
+
+
+def with_spans(docs: DataFrame, keep: Sequence[str], text: str, key: Column, spans: DataFrame) -> DataFrame:
+    """The ``keep`` columns as ``row``, the ``text``, and the ``starts`` and ``ends`` that ``spans`` has for its key."""
+    keyed = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs[text].cast("string").alias("text"), key.alias("key"))
+    return keyed.join(spans, "key", "left").select("row", "text", "starts", "ends")
+
+
+def covered(first: np.ndarray, starts: pa.ListArray, ends: pa.ListArray) -> np.ndarray:
+    """Which units of a slice of texts lie in their texts' spans."""
+    counts = np.array([0 if n is None else n for n in starts.value_lengths().to_pylist()], np.int64)
+    offset = np.repeat(first[:-1], counts)
+    return cover(int(first[-1]), offset + starts.flatten().to_numpy(), offset + ends.flatten().to_numpy())
