@@ -5,11 +5,12 @@ anchors, so only the surroundings of recurring anchors need a closer look:
 
 1. count the anchors' hashes, and note in bitmaps of a fixed size which recur and
    which are crowded (a bitmap may say so of others too, which costs time only);
-2. send each distinct stretch of windows around a recurring anchor, once, to the
-   partition of its anchor, where an index finds the recurring windows in it;
-   windows of crowded anchors are counted one by one by their digests instead, so
-   that no partition waits for a hot anchor;
-3. join the findings to the places where the stretches occur.
+2. list the stretches of windows around recurring anchors by their digests; where
+   all stretches of an anchor are equal, their number says whether they recur;
+3. send the text of the others to the partition of their anchor, where an index
+   finds the recurring windows in them; windows of crowded anchors are counted one
+   by one by their digests instead, so that no partition waits for a hot anchor;
+4. join the findings to the places where the stretches occur.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farpoint.llm import texts as tx
-from farpoint.session import shared_dir
+from farpoint.session import run_dir, shared_dir
 
 WORD_BITS = 20
 CROWD = 4096
@@ -66,20 +67,31 @@ def recurring_spans(rows: DataFrame, units: Callable[[pa.LargeStringArray], Unit
     shared_dir(rows.sparkSession)
     anchors = tx.annotate(rows, "text", ["id"], lambda: lambda texts: [_anchors(texts, units, k, span)], [T.StructField("hashes", T.ArrayType(T.LongType()))])
     counted = anchors.select("id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
-    maps = rows.sparkSession.sparkContext.broadcast(_bitmaps(counted.where("n > 1" if elsewhere else "a < b")))
-
-    def stretches(bodies: bool) -> DataFrame:
-        names = ["anchor", "digest", "start", "windows", *["body"] * bodies]
-        kinds = [T.LongType(), T.LongType(), T.LongType(), T.LongType(), *[T.BinaryType()] * bodies]
-        item = T.StructType([T.StructField(n, t) for n, t in zip(names, kinds, strict=True)])
-        found = tx.annotate(rows, "text", ["id", "key"], lambda: lambda texts: [_stretches(texts, units, k, span, maps.value, bodies)], [T.StructField("found", T.ArrayType(item))])
-        return found.select("id", "key", F.explode("found").alias("s")).select("id", "key", "s.*")
-
-    each = stretches(True).groupBy("anchor", "digest", "windows", "body").agg(F.count("*").alias("places"), F.min("id").alias("least"))
-    each = each.where("body is not null or places > 1")
-    crowded = each.where("body is null").select("anchor", "digest", F.lit(0).cast("long").alias("lo"), F.lit(0).cast("long").alias("hi"), "least")
-    solved = each.where("body is not null").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_solver(solve), "anchor long, digest long, lo long, hi long, least long")
-    hits = stretches(False).join(solved.union(crowded), ["anchor", "digest"])
+    spark = rows.sparkSession
+    recurring = spark.sparkContext.broadcast(_bitmaps(counted.where("n > 1" if elsewhere else "a < b")))
+
+    def start():
+        return lambda texts: [_stretches(texts, units, k, span, recurring.value)]
+
+    item = T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "digest", "start", "windows")] + [T.StructField("single", T.BooleanType())])
+    path = f"{run_dir(spark, 'recurrence')}/places"
+    tx.annotate(rows, "text", ["id", "key"], start, [T.StructField("found", T.ArrayType(item))]).select("id", "key", F.explode("found").alias("s")).select("id", "key", "s.*").write.parquet(path)
+    places = spark.read.parquet(path)
+    each = places.groupBy("anchor", "digest", "single").agg(F.max("windows").alias("windows"), F.count("*").alias("places"), F.min("id").alias("least")).checkpoint()
+    singles = each.where("single and places > 1").select("anchor", "digest", F.lit(0).cast("long").alias("lo"), F.lit(0).cast("long").alias("hi"), "least")
+
+    stretches = each.where("not single")
+    differing = spark.sparkContext.broadcast(_bitmaps(stretches.groupBy(F.col("anchor").alias("hash")).agg(F.count("*").alias("n")).where("n > 1")))
+    item = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("body", T.BinaryType())])
+
+    def start_bodies():
+        seen: set[tuple[int, int]] = set()
+        return lambda texts: [_bodies(texts, units, k, span, recurring.value, differing.value, seen)]
+
+    bodies = tx.annotate(rows, "text", ["id"], start_bodies, [T.StructField("found", T.ArrayType(item))]).select(F.explode("found").alias("s")).select("s.*")
+    asked = stretches.select("anchor", "digest", "windows", "places", "least").unionByName(bodies, allowMissingColumns=True)
+    solved = asked.repartition("anchor").sortWithinPartitions("anchor", "digest", F.desc_nulls_last("windows")).mapInArrow(_solver(solve), "anchor long, digest long, lo long, hi long, least long")
+    hits = places.join(solved.union(singles), ["anchor", "digest"])
     if not elsewhere:
         hits = hits.where("least < id")
     spans = hits.select("key", F.struct((F.col("start") + F.col("lo")).alias("a"), (F.col("start") + F.col("hi") + span).alias("b")).alias("s"))
@@ -107,42 +119,67 @@ def _bitmaps(recurring: DataFrame) -> np.ndarray:
     return maps
 
 
-def _stretches(texts: pa.LargeStringArray, units: Callable, k: int, span: int, maps: np.ndarray, bodies: bool) -> pa.Array:
+def _held(anchor: np.ndarray, maps: np.ndarray) -> np.ndarray:
+    """Whether each anchor is in each bitmap."""
+    words = maps[:, (anchor >> np.uint64(64 - WORD_BITS)).astype(np.int64)]
+    return (words >> (anchor & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _stretches(texts: pa.LargeStringArray, units: Callable, k: int, span: int, recurring: np.ndarray) -> pa.Array:
+    """The stretch of each recurring anchor; one for each window if it is crowded."""
     u = units(texts)
     hashes = tx.grams(u.hashes, u.left, k)
     at, start, windows = tx.assigned(hashes, u.left, k, span)
     anchor = hashes[at]
-    any_, many = (maps[:, (anchor >> np.uint64(64 - WORD_BITS)).astype(np.int64)] >> (anchor & np.uint64(63))) & np.uint64(1)
-    single, row = tx.ranges(start[many == 1], windows[many == 1])
-    whole = (any_ == 1) & (many == 0)
-    starts = np.concatenate([start[whole], single])
-    counts = np.concatenate([windows[whole], np.ones(len(single), np.int64)])
-    anchors = np.concatenate([anchor[whole], anchor[many == 1][row]])
-    digests = tx.span_hashes(u.hashes, starts, starts + counts + span - 1)
+    recurs, many = _held(anchor, recurring)
+    one, row = tx.ranges(start[many], windows[many])
+    whole = recurs & ~many
+    starts = np.concatenate([start[whole], one])
     order = np.argsort(starts, kind="stable")
-    owner = np.searchsorted(u.first, starts[order], "right") - 1
-    columns = [anchors[order].view(np.int64), digests[order].view(np.int64), starts[order] - u.first[owner], counts[order]]
-    arrays, names = [pa.array(c, pa.int64()) for c in columns], ["anchor", "digest", "start", "windows"]
-    if bodies:
-        n = int(whole.sum())
-        arrays.append(pa.array([u.body(a, a + c + span - 1) if i < n else None for i, a, c in zip(order.tolist(), starts[order].tolist(), counts[order].tolist(), strict=True)], pa.binary()))
-        names.append("body")
-    return _grouped(owner, len(texts), pa.StructArray.from_arrays(arrays, names))
+    starts = starts[order]
+    counts = np.concatenate([windows[whole], np.ones(len(one), np.int64)])[order]
+    anchors = np.concatenate([anchor[whole], anchor[many][row]])[order]
+    digests = tx.span_hashes(u.hashes, starts, starts + counts + span - 1)
+    owner = np.searchsorted(u.first, starts, "right") - 1
+    columns = [pa.array(c, pa.int64()) for c in (anchors.view(np.int64), digests.view(np.int64), starts - u.first[owner], counts)]
+    return _grouped(owner, len(texts), pa.StructArray.from_arrays([*columns, pa.array(order >= int(whole.sum()))], ["anchor", "digest", "start", "windows", "single"]))
+
+
+def _bodies(texts: pa.LargeStringArray, units: Callable, k: int, span: int, recurring: np.ndarray, differing: np.ndarray, seen: set[tuple[int, int]]) -> pa.Array:
+    """The text of each stretch whose anchor has others too, once for each task."""
+    u = units(texts)
+    hashes = tx.grams(u.hashes, u.left, k)
+    at, start, windows = tx.assigned(hashes, u.left, k, span)
+    anchor = hashes[at]
+    use = np.flatnonzero(_held(anchor, recurring)[0] & ~_held(anchor, recurring)[1] & _held(anchor, differing)[0])
+    start, ends, anchor = start[use], start[use] + windows[use] + span - 1, anchor[use].view(np.int64)
+    digests = tx.span_hashes(u.hashes, start, ends).view(np.int64)
+    owner = np.searchsorted(u.first, start, "right") - 1
+    new = []
+    for i, pair in enumerate(zip(anchor.tolist(), digests.tolist(), strict=True)):
+        if pair not in seen:
+            seen.add(pair)
+            new.append(i)
+    bodies = pa.array([u.body(a, b) for a, b in zip(start[new].tolist(), ends[new].tolist(), strict=True)], pa.binary())
+    return _grouped(owner[new], len(texts), pa.StructArray.from_arrays([pa.array(anchor[new]), pa.array(digests[new]), bodies], ["anchor", "digest", "body"]))
 
 
 def _solver(solve: Solver) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Solve whole anchors, as many at a time as fit a batch; a stretch alone with its anchor needs no index."""
 
     def finish(table: pa.Table) -> pa.RecordBatch:
-        anchor, digest, windows, places, least = (table[c].to_numpy() for c in ("anchor", "digest", "windows", "places", "least"))
-        new = np.diff(anchor, prepend=anchor[:1] - 1) != 0
-        group = np.cumsum(new) - 1
+        # each stretch has a row with its numbers and then, if it was sent, rows with its text
+        at = np.flatnonzero(table["windows"].is_valid().to_numpy())
+        has_body = np.append(table["body"].is_valid().to_numpy(), False)[at + 1]
+        anchor, digest, windows, places, least = (table[c].take(at).to_numpy() for c in ("anchor", "digest", "windows", "places", "least"))
+        group = np.cumsum(np.diff(anchor, prepend=anchor[:1] - 1) != 0) - 1
         alone = np.bincount(group)[group] == 1
-        sure = np.flatnonzero(alone & (places > 1))
-        other = np.flatnonzero(~alone)
+        sure, other = np.flatnonzero(alone & (places > 1)), np.flatnonzero(~alone)
+        if not has_body[other].all():
+            raise ValueError("a stretch came without its text")
         rows, lo, hi, first = sure, np.zeros(len(sure), np.int64), windows[sure] - 1, least[sure]
         if len(other):
-            r, a, b, f = solve(Found(anchor[other], table["body"].take(other).to_pylist(), places[other], least[other]))
+            r, a, b, f = solve(Found(anchor[other], table["body"].take(at[other] + 1).to_pylist(), places[other], least[other]))
             rows, lo, hi, first = (np.concatenate(x) for x in ((rows, other[r]), (lo, a), (hi, b), (first, f)))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (anchor[rows], digest[rows], lo, hi, first)], ["anchor", "digest", "lo", "hi", "least"])
 

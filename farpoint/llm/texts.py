@@ -148,9 +148,13 @@ LOWER[65:91] += 32
 
 def grams(hashes: np.ndarray, left: np.ndarray, k: int) -> np.ndarray:
     """The hash of the k-gram from each position; the largest value where fewer than k are left."""
-    at = np.flatnonzero(left >= k)
     out = np.full(len(hashes), np.iinfo(np.uint64).max)
-    out[at] = span_hashes(hashes, at, at + k)
+    n = len(hashes) - k + 1
+    if n > 0:
+        sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * powers(_BASE, len(hashes)), out=sums[1:])
+        out[:n] = mix((sums[k:] - sums[:n]) * powers(_INVERSE, n))
+        out[left < k] = np.iinfo(np.uint64).max
     return out
 
 
@@ -174,17 +178,16 @@ def assigned(hashes: np.ndarray, left: np.ndarray, k: int, span: int) -> tuple[n
     Returns the chosen k-grams' positions and, for each, its first window and the
     number of windows.  Equal windows belong to equal k-grams at the same place.
     """
-    least, at, width, have = hashes.copy(), np.arange(len(hashes)), span - k + 1, 1
-    while have < width:
-        step = min(have, width - have)
-        lower = np.flatnonzero(least[step:] < least[:-step])
-        later = least[lower + step], at[lower + step]
-        least[lower], at[lower] = later
-        have += step
-    windows = np.flatnonzero(left >= span)
-    chosen = at[windows]
-    new = np.flatnonzero(np.diff(chosen, prepend=-1) != 0)
-    return chosen[new], windows[new], np.diff(np.append(new, len(windows)))
+    # the position in the low bits makes the first of equal k-grams the least
+    bits = np.uint64(max(1, len(hashes)).bit_length())
+    packed = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    chosen = _running(packed, span - k + 1, np.minimum) & ((np.uint64(1) << bits) - np.uint64(1))
+    fits = left >= span
+    new = fits.copy()
+    new[1:] &= (chosen[1:] != chosen[:-1]) | ~fits[:-1]
+    windows = np.flatnonzero(new)
+    counts = np.add.reduceat(fits, windows, dtype=np.int64) if len(windows) else windows
+    return chosen[windows].astype(np.int64), windows, counts
 
 
 def _running(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
