@@ -3,13 +3,14 @@
 Every window belongs to its least k-gram, its anchor.  Equal windows have equal
 anchors, so only the surroundings of recurring anchors need a closer look:
 
-1. count the anchors' hashes, and note in bitmaps of a fixed size which recur and
-   which are crowded (a bitmap may say so of others too, which costs time only);
+1. count the anchors' hashes, and note in a bitmap of fixed size which recur (it may
+   say so of others too, which costs time only);
 2. list the stretches of windows around recurring anchors by their digests; where
    all stretches of an anchor are equal, their number says whether they recur;
-3. send the text of the others to the partition of their anchor, where an index
-   finds the recurring windows in them; windows of crowded anchors are counted one
-   by one by their digests instead, so that no partition waits for a hot anchor;
+3. send the text of the others to the partition of their anchor, once for each task
+   that has it, where an index finds the recurring windows in them; if an anchor is
+   crowded with different stretches, their windows are counted by digests instead,
+   so that no partition waits for a hot anchor;
 4. join the findings to the places where the stretches occur.
 """
 
@@ -73,25 +74,33 @@ def recurring_spans(rows: DataFrame, units: Callable[[pa.LargeStringArray], Unit
     def start():
         return lambda texts: [_stretches(texts, units, k, span, recurring.value)]
 
-    item = T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "digest", "start", "windows")] + [T.StructField("single", T.BooleanType())])
+    item = T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "digest", "start", "windows")])
     path = f"{run_dir(spark, 'recurrence')}/places"
     tx.annotate(rows, "text", ["id", "key"], start, [T.StructField("found", T.ArrayType(item))]).select("id", "key", F.explode("found").alias("s")).select("id", "key", "s.*").write.parquet(path)
     places = spark.read.parquet(path)
-    each = places.groupBy("anchor", "digest", "single").agg(F.max("windows").alias("windows"), F.count("*").alias("places"), F.min("id").alias("least")).checkpoint()
-    singles = each.where("single and places > 1").select("anchor", "digest", F.lit(0).cast("long").alias("lo"), F.lit(0).cast("long").alias("hi"), "least")
+    each = places.groupBy("anchor", "digest").agg(F.max("windows").alias("windows"), F.count("*").alias("places"), F.min("id").alias("least")).checkpoint()
+    maps = _bitmaps(each.groupBy(F.col("anchor").alias("hash")).agg(F.count("*").alias("n")).where("n > 1"))
+    differing = spark.sparkContext.broadcast(np.stack([recurring.value[0], *maps]))
 
-    stretches = each.where("not single")
-    differing = spark.sparkContext.broadcast(_bitmaps(stretches.groupBy(F.col("anchor").alias("hash")).agg(F.count("*").alias("n")).where("n > 1")))
-    item = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("body", T.BinaryType())])
+    def sent(crowded: bool, kind: T.DataType) -> DataFrame:
+        """What the index needs of each stretch that is not alone with its anchor."""
 
-    def start_bodies():
-        seen: set[tuple[int, int]] = set()
-        return lambda texts: [_bodies(texts, units, k, span, recurring.value, differing.value, seen)]
+        def start():
+            seen: set[tuple[int, int]] = set()
+            return lambda texts: [_contents(texts, units, k, span, differing.value, seen, crowded)]
 
-    bodies = tx.annotate(rows, "text", ["id"], start_bodies, [T.StructField("found", T.ArrayType(item))]).select(F.explode("found").alias("s")).select("s.*")
-    asked = stretches.select("anchor", "digest", "windows", "places", "least").unionByName(bodies, allowMissingColumns=True)
+        item = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("content", kind)])
+        return tx.annotate(rows, "text", ["id"], start, [T.StructField("found", T.ArrayType(item))]).select(F.explode("found").alias("s")).select("s.*")
+
+    asked = each.unionByName(sent(False, T.BinaryType()).withColumnRenamed("content", "body"), allowMissingColumns=True)
     solved = asked.repartition("anchor").sortWithinPartitions("anchor", "digest", F.desc_nulls_last("windows")).mapInArrow(_solver(solve), "anchor long, digest long, lo long, hi long, least long")
-    hits = places.join(solved.union(singles), ["anchor", "digest"])
+    if maps[1].any():
+        windows = sent(True, T.ArrayType(T.LongType())).dropDuplicates(["anchor", "digest"]).join(each, ["anchor", "digest"])
+        windows = windows.select("anchor", "digest", "places", "least", F.posexplode("content").alias("at", "window")).checkpoint()
+        often = windows.groupBy("anchor", "window").agg(F.sum("places").alias("n"), F.min("least").alias("least")).where("n > 1")
+        at = F.col("at").cast("long")
+        solved = solved.union(windows.drop("least").join(often, ["anchor", "window"]).select("anchor", "digest", at, at, "least"))
+    hits = places.join(solved, ["anchor", "digest"])
     if not elsewhere:
         hits = hits.where("least < id")
     spans = hits.select("key", F.struct((F.col("start") + F.col("lo")).alias("a"), (F.col("start") + F.col("hi") + span).alias("b")).alias("s"))
@@ -111,7 +120,7 @@ def _anchors(texts: pa.LargeStringArray, units: Callable, k: int, span: int) ->
 
 
 def _bitmaps(recurring: DataFrame) -> np.ndarray:
-    """Two bitmaps of 2 ** WORD_BITS words each: hashes that recur, and those that do so very often."""
+    """Two bitmaps of 2 ** WORD_BITS words each: all these hashes, and those with more than CROWD rows."""
     bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
     words = recurring.groupBy(F.shiftrightunsigned("hash", 64 - WORD_BITS).alias("word")).agg(F.bit_or(bit).alias("any"), F.bit_or(F.when(F.col("n") > CROWD, bit).otherwise(F.lit(0))).alias("many")).toArrow()
     maps = np.zeros((2, 1 << WORD_BITS), np.uint64)
@@ -125,58 +134,57 @@ def _held(anchor: np.ndarray, maps: np.ndarray) -> np.ndarray:
     return (words >> (anchor & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _stretches(texts: pa.LargeStringArray, units: Callable, k: int, span: int, recurring: np.ndarray) -> pa.Array:
-    """The stretch of each recurring anchor; one for each window if it is crowded."""
-    u = units(texts)
+def _chosen(u: Units, k: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor's hash, and the first and the end unit of its stretch of windows."""
     hashes = tx.grams(u.hashes, u.left, k)
     at, start, windows = tx.assigned(hashes, u.left, k, span)
-    anchor = hashes[at]
-    recurs, many = _held(anchor, recurring)
-    one, row = tx.ranges(start[many], windows[many])
-    whole = recurs & ~many
-    starts = np.concatenate([start[whole], one])
-    order = np.argsort(starts, kind="stable")
-    starts = starts[order]
-    counts = np.concatenate([windows[whole], np.ones(len(one), np.int64)])[order]
-    anchors = np.concatenate([anchor[whole], anchor[many][row]])[order]
-    digests = tx.span_hashes(u.hashes, starts, starts + counts + span - 1)
-    owner = np.searchsorted(u.first, starts, "right") - 1
-    columns = [pa.array(c, pa.int64()) for c in (anchors.view(np.int64), digests.view(np.int64), starts - u.first[owner], counts)]
-    return _grouped(owner, len(texts), pa.StructArray.from_arrays([*columns, pa.array(order >= int(whole.sum()))], ["anchor", "digest", "start", "windows", "single"]))
-
-
-def _bodies(texts: pa.LargeStringArray, units: Callable, k: int, span: int, recurring: np.ndarray, differing: np.ndarray, seen: set[tuple[int, int]]) -> pa.Array:
-    """The text of each stretch whose anchor has others too, once for each task."""
+    return hashes[at], start, start + windows + span - 1
+
+
+def _stretches(texts: pa.LargeStringArray, units: Callable, k: int, span: int, recurring: np.ndarray) -> pa.Array:
+    """The stretch of each recurring anchor."""
     u = units(texts)
-    hashes = tx.grams(u.hashes, u.left, k)
-    at, start, windows = tx.assigned(hashes, u.left, k, span)
-    anchor = hashes[at]
-    use = np.flatnonzero(_held(anchor, recurring)[0] & ~_held(anchor, recurring)[1] & _held(anchor, differing)[0])
-    start, ends, anchor = start[use], start[use] + windows[use] + span - 1, anchor[use].view(np.int64)
-    digests = tx.span_hashes(u.hashes, start, ends).view(np.int64)
+    anchor, start, end = _chosen(u, k, span)
+    use = _held(anchor, recurring)[0]
+    anchor, start, end = anchor[use], start[use], end[use]
     owner = np.searchsorted(u.first, start, "right") - 1
+    columns = [anchor.view(np.int64), tx.span_hashes(u.hashes, start, end).view(np.int64), start - u.first[owner], end - start - span + 1]
+    return _grouped(owner, len(texts), pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "digest", "start", "windows"]))
+
+
+def _contents(texts: pa.LargeStringArray, units: Callable, k: int, span: int, maps: np.ndarray, seen: set[tuple[int, int]], crowded: bool) -> pa.Array:
+    """The text, or with ``crowded`` the digests of all windows, of each stretch whose anchor has others, unless the task has sent it."""
+    u = units(texts)
+    anchor, start, end = _chosen(u, k, span)
+    recurs, differs, many = _held(anchor, maps)
+    use = np.flatnonzero(recurs & differs & (many == crowded))
+    digests = tx.span_hashes(u.hashes, start[use], end[use]).view(np.int64)
     new = []
-    for i, pair in enumerate(zip(anchor.tolist(), digests.tolist(), strict=True)):
+    for i, pair in enumerate(zip(anchor[use].tolist(), digests.tolist(), strict=True)):
         if pair not in seen:
             seen.add(pair)
             new.append(i)
-    bodies = pa.array([u.body(a, b) for a, b in zip(start[new].tolist(), ends[new].tolist(), strict=True)], pa.binary())
-    return _grouped(owner[new], len(texts), pa.StructArray.from_arrays([pa.array(anchor[new]), pa.array(digests[new]), bodies], ["anchor", "digest", "body"]))
+    at = use[new]
+    if crowded:
+        window, row = tx.ranges(start[at], end[at] - start[at] - span + 1)
+        values = pa.array(tx.span_hashes(u.hashes, window, window + span).view(np.int64))
+        contents = _grouped(row, len(at), values)
+    else:
+        contents = pa.array([u.body(a, b) for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)], pa.binary())
+    owner = np.searchsorted(u.first, start[at], "right") - 1
+    return _grouped(owner, len(texts), pa.StructArray.from_arrays([pa.array(anchor[at].view(np.int64)), pa.array(digests[new]), contents], ["anchor", "digest", "content"]))
 
 
 def _solver(solve: Solver) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Solve whole anchors, as many at a time as fit a batch; a stretch alone with its anchor needs no index."""
+    """Solve whole anchors, as many at a time as fit a batch; a stretch that occurs twice recurs as a whole."""
 
     def finish(table: pa.Table) -> pa.RecordBatch:
         # each stretch has a row with its numbers and then, if it was sent, rows with its text
         at = np.flatnonzero(table["windows"].is_valid().to_numpy())
         has_body = np.append(table["body"].is_valid().to_numpy(), False)[at + 1]
         anchor, digest, windows, places, least = (table[c].take(at).to_numpy() for c in ("anchor", "digest", "windows", "places", "least"))
-        group = np.cumsum(np.diff(anchor, prepend=anchor[:1] - 1) != 0) - 1
-        alone = np.bincount(group)[group] == 1
-        sure, other = np.flatnonzero(alone & (places > 1)), np.flatnonzero(~alone)
-        if not has_body[other].all():
-            raise ValueError("a stretch came without its text")
+        # without texts, the anchor has one stretch only, or is crowded: then its windows are counted elsewhere
+        sure, other = np.flatnonzero(~has_body & (places > 1)), np.flatnonzero(has_body)
         rows, lo, hi, first = sure, np.zeros(len(sure), np.int64), windows[sure] - 1, least[sure]
         if len(other):
             r, a, b, f = solve(Found(anchor[other], table["body"].take(at[other] + 1).to_pylist(), places[other], least[other]))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from farpoint.llm import recurrence as rc
 from farpoint.llm import texts as tx
 
-GRAM = 100
+GRAM = 200
 
 
 class RunIndex:
