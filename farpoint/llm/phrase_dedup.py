@@ -48,7 +48,7 @@ def remove_recurring_phrases(docs: DataFrame, keep: list[str], doc_id: str = "do
 
         return work
 
-    key = F.struct(F.coalesce(docs[doc_id].cast("long"), F.lit(0)).alias("id"), tx.text_key(docs[text]).alias("text"))
+    key = F.struct(F.coalesce(docs[doc_id].cast("long"), F.lit(0)).alias("id"), tx.text_key(docs[text])["u"].alias("u"))
     rows = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text"), key.alias("key")).where("id is not null")
     spans = rc.recurring_spans(rows, units, GRAM, span, lambda found: locate(found, span), elsewhere=False)
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())]

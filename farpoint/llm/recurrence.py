@@ -59,26 +59,28 @@ Solver = Callable[[Found], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def recurring_spans(rows: DataFrame, units: Callable[[pa.LargeStringArray], Units], k: int, span: int, solve: Solver, elsewhere: bool) -> DataFrame:
-    """Spans of recurring windows in the texts of ``rows`` (columns ``id``, ``text``, ``key``).
+    """Spans of recurring windows in the texts of ``rows`` (columns ``id``, ``text`` and ``key``, a struct).
 
-    With ``elsewhere`` a window recurs if it occurs at another place, in any
+    ``key`` tells texts apart and, without ``elsewhere``, holds the ``id``.  With ``elsewhere`` a window recurs if it occurs at another place, in any
     text; otherwise, if it occurs in a text with a smaller id.  Returns ``key``
     and the lists ``starts`` and ``ends`` in units.
     """
     shared_dir(rows.sparkSession)
     anchors = tx.annotate(rows, "text", ["id"], lambda: lambda texts: [_anchors(texts, units, k, span)], [T.StructField("hashes", T.ArrayType(T.LongType()))])
-    counted = anchors.select("id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
+    counted = anchors.select("id", F.explode("hashes").alias("hash")).groupBy("hash")
+    counted = counted.agg(F.count("*").alias("n")).where("n > 1") if elsewhere else counted.agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").withColumn("n", F.lit(1))
     spark = rows.sparkSession
-    recurring = spark.sparkContext.broadcast(_bitmaps(counted.where("n > 1" if elsewhere else "a < b")))
+    recurring = spark.sparkContext.broadcast(_bitmaps(counted))
 
     def start():
         return lambda texts: [_stretches(texts, units, k, span, recurring.value)]
 
     item = T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "digest", "start", "windows")])
-    path = f"{run_dir(spark, 'recurrence')}/places"
-    tx.annotate(rows, "text", ["id", "key"], start, [T.StructField("found", T.ArrayType(item))]).select("id", "key", F.explode("found").alias("s")).select("id", "key", "s.*").write.parquet(path)
-    places = spark.read.parquet(path)
-    each = places.groupBy("anchor", "digest").agg(F.max("windows").alias("windows"), F.count("*").alias("places"), F.min("id").alias("least")).checkpoint()
+    folder = run_dir(spark, "recurrence")
+    tx.annotate(rows, "text", ["key"], start, [T.StructField("found", T.ArrayType(item))]).select("key", F.explode("found").alias("s")).select("key", "s.*").write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places").withColumn("id", F.lit(0).cast("long") if elsewhere else F.col("key.id"))
+    places.groupBy("anchor", "digest").agg(F.max("windows").alias("windows"), F.count("*").alias("places"), F.min("id").alias("least")).write.parquet(f"{folder}/stretches")
+    each = spark.read.parquet(f"{folder}/stretches")
     maps = _bitmaps(each.groupBy(F.col("anchor").alias("hash")).agg(F.count("*").alias("n")).where("n > 1"))
     differing = spark.sparkContext.broadcast(np.stack([recurring.value[0], *maps]))
 
