@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from farpoint.schema import TX_COLUMNS
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 N_FIELDS = len(TX_COLUMNS)
 LONG_MIN = -9223372036854775808
@@ -64,11 +65,17 @@ def integer_value(text: Column, bits: int = 64) -> Column:
 def whole_number_value(text: Column) -> Column:
     """A decimal number (exponent allowed) equal to a whole number within 64 bits, else null.
 
-    The text is read exactly as a decimal, so ``1.00000e+05`` is 100000 and a
-    fraction or a value outside the 64-bit range gives null.
+    ``1.00000e+05`` is 100000.  A fraction, however small, or a value outside
+    the 64-bit range gives null: the digits decide, before any cast could round.
     """
-    d = text.try_cast("decimal(38,18)")
-    ok = text.rlike(DECIMAL_PATTERN) & d.isNotNull() & (d == F.floor(d)) & d.between(LONG_MIN, LONG_MAX)
+    d = text.try_cast("decimal(38,0)")
+    part = [F.regexp_extract(text, DECIMAL_PARTS, i) for i in (1, 2, 3)]
+    digits = F.concat(part[0], part[1])
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part[2] == "", F.lit(0)).otherwise(part[2].try_cast("int"))
+    # digits after the point once the exponent has moved it and trailing zeros are gone
+    fraction = F.length(part[1]) - exponent - (F.length(digits) - F.length(significant))
+    ok = text.rlike(DECIMAL_PATTERN) & ((significant == "") | (fraction <= 0)) & d.between(LONG_MIN, LONG_MAX)
     return F.when(ok, d.cast("bigint"))
 
 

@@ -17,12 +17,12 @@ and Rousseeuw, 2019):
 
 with d1 and d2 each row's distances to its nearest and second-nearest medoid,
 so one pass grouped by (k, candidate, nearest medoid) prices every exchange.
-Only the few best exchanges per k reach the driver.
+Only the best exchange per k reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.operators.nearest import centre_table, nearest_centres
@@ -38,14 +38,11 @@ def directed_pairs(frame: DataFrame, key: str, cols: list[str], block_rows: int
                                                 F.col("dist").alias("d"))
 
 
-def _pick(rows, value: str, best_is_min: bool, tol_scale: float, tol: float = 1e-9):
-    """The best row by ``value``; rows within ``tol * tol_scale`` of it count as ties, the lowest ``c`` wins."""
-    if not rows:
-        return None
-    vals = [r[value] for r in rows]
-    best = min(vals) if best_is_min else max(vals)
-    slack = abs(tol * tol_scale)
-    return min((r for r in rows if abs(r[value] - best) <= slack), key=lambda r: r["c"])
+def _lowest_tied(scored: DataFrame, value: str, least: bool, tol: float) -> DataFrame:
+    """The lowest ``c`` among all whose ``value`` is within ``tol * scale`` of the best; no row without candidates."""
+    best = scored.agg((F.min if least else F.max)(value).alias("_best"), F.max("scale").alias("_scale"))
+    near = F.abs(F.col(value) - F.col("_best")) <= tol * F.greatest(F.col("_scale"), F.lit(1.0))
+    return scored.join(F.broadcast(best), near).agg(F.min("c").alias("c")).where("c is not null")
 
 
 def _with_coords(best: DataFrame, frame: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -80,7 +77,7 @@ def _state(frame: DataFrame, key: str, cols: list[str], ks: list[int], model: Da
                        F.col("dist2nd").alias("d2"))
 
 
-def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float = 1e-9, max_swaps: int = 1000,
+def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float = 1e-9,
         block_rows: int = 512) -> tuple[DataFrame, dict[int, list]]:
     """Medoids for every k in ``ks`` and the labels: ``k, <key>, cluster, dist, is_medoid``.
 
@@ -94,9 +91,9 @@ def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float =
         n = frame.count()
         kmax = min(max(ks), n)
         # BUILD: the first medoid has the least total distance, each next one the largest gain.
-        totals = _with_coords(pairs.groupBy("c").agg(F.sum("d").alias("total")).orderBy("total", "c").limit(64),
-                              frame, key, cols).collect()
-        first = _pick(totals, "total", True, max(abs(min(r["total"] for r in totals)), 1.0), tol)
+        totals = pairs.groupBy("c").agg(F.sum("d").alias("total"))
+        least = totals.agg(F.min("total")).first()[0]
+        first = _with_coords(_lowest_tied(totals.withColumn("scale", F.lit(least)), "total", True, tol), frame, key, cols).first()
         order, coords = [first["c"]], {first["c"]: list(first["_xyz"])}
         while len(order) < kmax:
             cur = _state(frame, key, cols, [0], _model(spark, {0: order}, coords)).select(
@@ -105,19 +102,16 @@ def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float =
             gains = (pairs.join(cur, "r").join(_keys(spark, {0: order}), "k")
                      .where(~F.array_contains(F.col("_ms"), F.col("c")))
                      .groupBy("c").agg(F.sum(F.greatest(F.lit(0.0), F.col("dcur") - F.col("d"))).alias("gain"),
-                                       F.sum("dcur").alias("cost"))
-                     .orderBy(F.desc("gain"), "c").limit(64))
-            rows = _with_coords(gains, frame, key, cols).collect()
-            if not rows:
+                                       F.sum("dcur").alias("scale")))
+            pick = _with_coords(_lowest_tied(gains, "gain", False, tol), frame, key, cols).first()
+            if pick is None:
                 break
-            pick = _pick(rows, "gain", False, max(rows[0]["cost"], 1.0), tol)
             order.append(pick["c"])
             coords[pick["c"]] = list(pick["_xyz"])
         medoids = {k: list(order[:min(k, len(order))]) for k in ks}
         # SWAP, every k in the same passes.
         active = {k for k in ks if len(medoids[k]) < n}
-        swaps = 0
-        while active and swaps < max_swaps:
+        while active:
             slots = max(len(medoids[k]) for k in ks)
             model = _model(spark, {k: medoids[k] for k in active}, coords)
             state = _state(frame, key, cols, ks, model)
@@ -126,7 +120,7 @@ def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float =
             b = F.least(F.col("d"), F.col("d2")) - F.col("d1")
             aggs = [F.sum(a).alias("A"), F.sum(F.when(F.col("r") == F.col("c"), F.col("d1"))).alias("own")]
             aggs += [F.sum(F.when(F.col("near") == j, b - a).otherwise(F.lit(0.0))).alias(f"S{j}") for j in range(slots)]
-            per_c = pairs.join(st, "r").groupBy("k", "c").agg(*aggs).join(_keys(spark, {k: medoids[k] for k in active}), "k")
+            per_c = pairs.join(st, "r").groupBy("k", "c").agg(*aggs).join(_keys(spark, {k: medoids[k] for k in active}), "k").persist()
             ms = F.col("_ms")
             options = [F.when(F.size(ms) > j, F.struct((F.col("A") + F.col(f"S{j}")).alias("delta"),
                                                         F.element_at(ms, j + 1).alias("m_key"), F.lit(j).alias("m")))
@@ -135,30 +129,18 @@ def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float =
             cand = (per_c.where(~F.array_contains(ms, F.col("c")))
                     .select("k", "c", best_m.alias("_b"))
                     .select("k", "c", "_b.delta", "_b.m_key", "_b.m"))
-            w = Window.partitionBy("k").orderBy("delta", "c", "m_key")
-            best = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 32)
-            costs = per_c.groupBy("k").agg(F.sum("own").alias("cost"))
-            rows = _with_coords(best, frame, key, cols).join(F.broadcast(costs), "k").collect()
-            by_k: dict[int, list] = {}
-            for r in rows:
-                by_k.setdefault(r["k"], []).append(r)
-            swaps += 1
+            low = cand.groupBy("k").agg(F.min("delta").alias("low")).join(per_c.groupBy("k").agg(F.sum("own").alias("cost")), "k")
+            best = (cand.join(F.broadcast(low), "k").where(F.col("delta") <= F.col("low") + tol * F.abs(F.col("cost")))
+                    .groupBy("k", "low", "cost").agg(F.min(F.struct("c", "m_key", "m")).alias("_b")).select("k", "low", "cost", "_b.c", "_b.m"))
+            found = {r["k"]: r for r in _with_coords(best, frame, key, cols).collect()}
+            per_c.unpersist()
             for k in list(active):
-                cands = by_k.get(k, [])
-                if not cands:
+                pick = found.get(k)
+                if pick is None or pick["low"] >= -tol * abs(pick["cost"]):
                     active.discard(k)
                     continue
-                scale = abs(cands[0]["cost"])
-                dmin = min(r["delta"] for r in cands)
-                if dmin >= -tol * scale:
-                    active.discard(k)
-                    continue
-                tied = [r for r in cands if abs(r["delta"] - dmin) <= tol * scale]
-                pick = min(tied, key=lambda r: (r["c"], r["m_key"]))
                 coords[pick["c"]] = list(pick["_xyz"])
-                ms = list(medoids[k])
-                ms[pick["m"]] = pick["c"]
-                medoids[k] = ms
+                medoids[k] = [pick["c"] if i == pick["m"] else m for i, m in enumerate(medoids[k])]
         final = {k: sorted(ms) for k, ms in medoids.items()}
         slots = max(len(ms) for ms in final.values())
         state = _state(frame, key, cols, ks, _model(spark, final, coords)).join(_keys(spark, final), "k")

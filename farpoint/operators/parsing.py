@@ -15,18 +15,6 @@ from farpoint.schema import TX_COLUMNS
 ON_ERROR = ("fail", "quarantine")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer partitions than cores.
-
-    Parsing is CPU-bound, so a few large input splits would leave most cores
-    idle; a large input already has many splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def parse_lines(df: DataFrame, line_col: str, keep: list[str] | None = None, sep: str = ",") -> DataFrame:
     """``keep`` columns, the line as ``_line``, the 32 typed fields and ``reason`` (null for a valid line).
 
@@ -37,7 +25,6 @@ def parse_lines(df: DataFrame, line_col: str, keep: list[str] | None = None, sep
     """
     keep = list(keep or [])
     line = F.col(line_col)
-    df = spread(df)
 
     def per_line(fields):
         values = typed_values(fields)
@@ -75,9 +62,3 @@ def quarantine(df: DataFrame, line_col: str, keep: list[str] | None = None, sep:
     keep = list(keep or [])
     out = parse_lines(df, line_col, keep, sep).select(*keep, F.col("_line").alias(line_col), "reason")
     return out.where(F.col("reason").isNotNull())
-
-
-def split_valid_invalid(df: DataFrame, line_col: str, keep: list[str] | None = None, sep: str = ","):
-    """Both sides at once: (valid typed rows, quarantined rows with reason)."""
-    return (parse_transactions(df, line_col, keep, sep, on_error="quarantine"),
-            quarantine(df, line_col, keep, sep))

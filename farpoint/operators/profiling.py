@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.operators.stats import GROUP, centred_cross_products, eigen_desc, moments
+from farpoint.operators.stats import centred_cross_products, constant_safe_sd, eigen_desc, GROUP, moments
 
 
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -37,7 +37,7 @@ def column_variance(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def column_mean_sd(df: DataFrame, cols: list[str]) -> DataFrame:
     """Mean and sample standard deviation of each column."""
-    return per_feature(df, cols, {"mean": F.avg, "sd": F.stddev_samp})
+    return per_feature(df, cols, {"mean": F.avg, "sd": constant_safe_sd})
 
 
 def zscore(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:

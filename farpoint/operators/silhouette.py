@@ -102,14 +102,13 @@ def sampled_silhouette(df: DataFrame, key: str, cluster: str, cols: list[str], p
     Rows are scored in Arrow batches against the broadcast sample, ``chunk_rows``
     at a time: per row, the mean distance to each cluster's sample (the row
     itself left out), then the width.  Spark averages the widths per cluster.
-    The sample is at most ``per_cluster`` rows per cluster and its total size
-    is checked before it is broadcast.
+    The sample is at most ``per_cluster`` rows per cluster, and fewer where that
+    would exceed ``MAX_SAMPLE_ROWS`` in all, so it can be broadcast.
     """
     spark = df.sparkSession
     ship_package(spark)
     n_clusters = df.select(cluster).distinct().count()
-    if n_clusters * per_cluster > MAX_SAMPLE_ROWS:
-        raise ValueError(f"{n_clusters} clusters x {per_cluster} sample rows exceed {MAX_SAMPLE_ROWS}")
+    per_cluster = max(1, min(per_cluster, MAX_SAMPLE_ROWS // max(1, n_clusters)))
     sample = reference_sample(df.select(key, cluster, *cols), key, cluster, per_cluster).collect()
     sk = np.array([r[key] for r in sample])
     sl = np.array([r[cluster] for r in sample])

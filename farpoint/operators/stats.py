@@ -64,11 +64,20 @@ class Moments:
     sd: np.ndarray  # sample standard deviation, nan when n < 2
 
 
+def constant_safe_sd(c: str) -> Column:
+    """The sample standard deviation; exactly 0 for a column that holds one value."""
+    return F.when((F.min(c) == F.max(c)) & (F.count(c) > 1), F.lit(0.0)).otherwise(F.stddev_samp(c))
+
+
 def moments(df: DataFrame, cols: list[str], by: list[str]) -> dict[tuple, Moments]:
-    """Count, mean and sample sd of ``cols`` for every group, in one aggregation."""
+    """Count, mean and sample sd of ``cols`` for every group, in one aggregation.
+
+    A column whose least and greatest values are equal is constant: its sd is
+    exactly 0, which merged partial results alone would miss by a rounding error.
+    """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
-        aggs += [F.avg(c).alias(f"_m{i}"), F.stddev_samp(c).alias(f"_s{i}")]
+        aggs += [F.avg(c).alias(f"_m{i}"), constant_safe_sd(c).alias(f"_s{i}")]
     out = {}
     for r in df.groupBy(*by).agg(*aggs).collect():
         mean = np.array([r[f"_m{i}"] for i in range(len(cols))], dtype=float)

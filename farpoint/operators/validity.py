@@ -80,9 +80,8 @@ def variance_indices(stats: dict[int, dict[int, ClusterStats]], ks: list[int], p
         kl = abs(d0 / d1) if d0 is not None and d1 not in (None, 0) else None
         hart = (trw[k] / trw[k + 1] - 1) * (n - k - 1) if trw.get(k + 1) else None
         diag_t = np.diag(t)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ratios = np.where(diag_t > 0, np.sqrt(np.clip(np.diag(b), 0, None) / np.where(diag_t > 0, diag_t, 1)), np.nan)
-        ratk = float(np.nanmean(ratios) / math.sqrt(k)) if np.isfinite(ratios).any() else None
+        # a feature without spread would divide by zero
+        ratk = float(np.mean(np.sqrt(np.clip(np.diag(b), 0, None) / diag_t)) / math.sqrt(k)) if (diag_t > 0).all() else None
         out += [(k, "ch", ch), (k, "kl", kl), (k, "hartigan", hart), (k, "ball", tw / k), (k, "tracew", tw),
                 (k, "ratkowsky", ratk)]
     return out
@@ -94,7 +93,12 @@ def _logdet(m: np.ndarray):
 
 
 def ccc(w: np.ndarray, t: np.ndarray, n: int, k: int) -> float | None:
-    """Cubic clustering criterion (Sarle 1983): observed R^2 against that expected for a uniform box."""
+    """Cubic clustering criterion (Sarle 1983): observed R^2 against that expected for a uniform box.
+
+    The box's edges are the spreads along the principal axes.  Only the axes
+    longer than a cluster's cube (fewer than k of them) are divided between the
+    clusters, so the cube's edge is taken again from their volume alone.
+    """
     p = t.shape[0]
     r2 = 1 - np.trace(w) / np.trace(t)
     eig = np.clip(np.linalg.eigvalsh(t / (n - 1))[::-1], 0, None)
@@ -102,10 +106,12 @@ def ccc(w: np.ndarray, t: np.ndarray, n: int, k: int) -> float | None:
     if len(eig) == 0 or k < 2:
         return None
     s = np.sqrt(eig)
-    v = float(np.prod(s))
-    c = (v / k) ** (1 / len(s))
-    u = s / c
-    pstar = int(min(max(np.sum(u > 1), 1), k - 1))
+    u = s / (np.prod(s) / k) ** (1 / len(s))
+    pstar = int(min(np.sum(u >= 1), k - 1))
+    if 0 < pstar < len(s):
+        u = s / (np.prod(s[:pstar]) / k) ** (1 / pstar)
+    else:
+        pstar = len(s)
     sum1 = float(np.sum(1 / (n + u[:pstar])))
     sum2 = float(np.sum(u[pstar:] ** 2 / (n + u[pstar:])))
     er2 = 1 - ((sum1 + sum2) / float(np.sum(u ** 2))) * ((n - k) ** 2 / n) * (1 + 4 / n)
@@ -200,7 +206,8 @@ def centroid_indices(labelled: DataFrame, stats: dict[int, dict[int, ClusterStat
         return float(off.max() / off.min() * np.sum(1 / d.sum(axis=1)))
 
     # dindex: mean unsquared distance of each row to its own centroid.
-    tab = centre_table(spark, ["k"], {"k": "int"}, {(k,): [cents[k][c] for c in sorted(cents[k])] for k in ks})
+    # by cluster number, with a stand-in where a cluster is empty and no row asks for its centre
+    tab = centre_table(spark, ["k"], {"k": "int"}, {(k,): [cents[k].get(c, np.zeros(len(cols))) for c in range(max(cents[k]) + 1)] for k in ks})
     xs = [f"_x{i}" for i in range(len(cols))]
     cs = [f"_c{i}" for i in range(len(cols))]
     base = labelled.where(F.col("k").isin(ks)).select("k", "cluster", *[F.col(c).alias(x) for c, x in zip(cols, xs)])
@@ -400,9 +407,11 @@ def choose_k(values: dict[str, dict[int, float]], p: int, split_sizes: dict[int,
         v = values["rubin"]
         pick("rubin", {k: second(v, k) for k in v}, first_min)
     if "frey" in values:
-        below = sorted(k for k, x in values["frey"].items() if x is not None and x < 1)
-        if below:
-            out.append(("frey", below[0], values["frey"][below[0]]))
+        # the last k before the ratio drops below 1
+        known = sorted(k for k, x in values["frey"].items() if x is not None)
+        drop = next((i for i, k in enumerate(known) if values["frey"][k] < 1), 0)
+        if drop:
+            out.append(("frey", known[drop - 1], values["frey"][known[drop - 1]]))
     z = 3.2
     for name in ("duda", "pseudot2", "beale"):
         if name not in values:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators.detector import centres_frame, fit_score, validate
@@ -44,13 +44,18 @@ def batch_outputs(root: str) -> BatchOutputs:
     return BatchOutputs(f"{root}/scored", f"{root}/quarantine", f"{root}/reports", f"{root}/scatter")
 
 
+def second(frame: DataFrame, name: str) -> Column:
+    """The second coordinate, or 0 where the model has only one."""
+    return F.col(name) if name in frame.columns else F.lit(0.0)
+
+
 def scatter_data(scored: DataFrame, centres: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Points as (id, x, y, cluster + 1) and centres as group 0 with a null id."""
+    """Points as (id, x, y, cluster + 1) and centres as group 0 with a null id; y is 0 with one component."""
     by = by or []
-    pts = scored.select(*by, "id", F.col("pc1").alias("x"), F.col("pc2").alias("y"),
+    pts = scored.select(*by, "id", F.col("pc1").alias("x"), second(scored, "pc2").alias("y"),
                         (F.col("cluster") + 1).alias("grp"))
     cen = centres.select(*by, F.lit(None).cast("bigint").alias("id"), F.col("c1").alias("x"),
-                         F.col("c2").alias("y"), F.lit(0).alias("grp"))
+                         second(centres, "c2").alias("y"), F.lit(0).alias("grp"))
     return pts.unionByName(cen)
 
 

@@ -123,6 +123,17 @@ def attach_scores(spark: SparkSession, root: str) -> DataFrame:
                                                    "umbral", "batch_id")
 
 
+def attach_scores_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored transaction's latest valid message, how often it was sent, and its stored score.
+
+    Messages are reduced to one row per id on every partition before anything is
+    shuffled, so an id that is sent very often costs no more than any other.
+    """
+    msgs = valid_card_tx(spark, root).groupBy("id").agg(F.max(F.struct("msg_ts", "msg_partition", "msg_offset", "amount")).alias("m"), F.count("*").alias("n_messages"))
+    stored = scored(spark, root).select("id", "cluster", "umbral", "batch_id")
+    return msgs.join(stored, "id").select("id", "m.msg_partition", "m.msg_offset", "m.msg_ts", "m.amount", "n_messages", "cluster", "umbral", "batch_id")
+
+
 # Reference SQL for the reports above, run on other engines over the same tables to check them.
 _REPORT_COLS = "id, amount, class, cluster, umbral"
 

@@ -50,7 +50,7 @@ def stream_land_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Every message body of both topics archived as text by topic, arrival day and hour."""
     out = run_dir(spark, "landing")
     stream = read_messages(spark, capture_of_table(root))
-    _run(jobs.land_hourly(stream, f"{out}/landed", f"{out}/checkpoint", trigger={"availableNow": True}))
+    _run(jobs.land_hourly(stream, f"{out}/landed", f"{out}/checkpoint"))
     return jobs.read_text_landing(spark, f"{out}/landed")
 
 

@@ -18,7 +18,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from farpoint.sources.files import exists as _exists
 from farpoint.sources.files import list_names as _list_names
 from farpoint.sources.files import rename as _rename
 
@@ -59,12 +61,17 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/_manifest/{names[-1]}")
 
-    def _publish(self, entries: DataFrame) -> None:
-        seq = len(self._manifests()) + 1
-        tmp = f"{self.path}/_manifest/_tmp-{uuid.uuid4().hex}"
+    def _publish(self, entries: DataFrame, after: int) -> None:
+        """Make ``entries`` the manifest that follows number ``after``, which the writer has read.
+
+        Renaming onto a folder that exists puts one inside the other, so the
+        place is looked at before and after: of two writers one fails.
+        """
+        token = f"_tmp-{uuid.uuid4().hex}"
+        tmp = f"{self.path}/_manifest/{token}"
         entries.coalesce(1).write.parquet(tmp)
-        final = f"{self.path}/_manifest/m-{seq:012d}"
-        if not _rename(self.spark, tmp, final):
+        final = f"{self.path}/_manifest/m-{after + 1:012d}"
+        if _exists(self.spark, final) or not _rename(self.spark, tmp, final) or _exists(self.spark, f"{final}/{token}"):
             raise RuntimeError(f"could not publish {final}: another writer published first")
 
     def bucket_of(self, col: str | None = None):
@@ -81,11 +88,12 @@ class KeyedTable:
         manifest assigns to it.
         """
         man = self.current_manifest()
-        if man is None:
+        entries = [] if man is None else [(r[BUCKET], r["folder"]) for r in man.collect()]
+        if not entries:
             if schema is None:
-                raise FileNotFoundError(f"no keyed table at {self.path}")
+                raise FileNotFoundError(f"no rows in a keyed table at {self.path}")
             return self.spark.createDataFrame([], schema)
-        return self._read_entries([(r[BUCKET], r["folder"]) for r in man.collect()])
+        return self._read_entries(entries)
 
     def _read_entries(self, entries: list[tuple[int, str]]) -> DataFrame:
         live: dict[str, list[int]] = {}
@@ -99,6 +107,25 @@ class KeyedTable:
         return out
 
     # --- writes -----------------------------------------------------------------
+    def create(self) -> None:
+        """Publish an empty table unless there is one; an existing one keeps its rows."""
+        if not self.exists():
+            self._publish(self.spark.createDataFrame([], f"{BUCKET} int, folder string"), 0)
+
+    def insert(self, rows: DataFrame, schema: T.StructType) -> None:
+        """Store ``rows`` by key if they have exactly the columns and types of ``schema`` and no null key.
+
+        Otherwise a ``ValueError`` says why, and the table stays as it was.  Equal
+        rows are stored once; different rows with one key are refused.
+        """
+        have, want = dict(rows.dtypes), {f.name: f.dataType.simpleString() for f in schema}
+        if have != want:
+            odd = sorted(f"{n}: {have.get(n, 'absent')}" for n in have.keys() | want.keys() if have.get(n) != want.get(n))
+            raise ValueError(f"columns differ from those declared: {', '.join(odd)}")
+        if not rows.where(F.col(self.key).isNull()).isEmpty():
+            raise ValueError(f"{self.key} is null")
+        self.upsert(rows.select(*schema.names).distinct())
+
     def _write_folder(self, df: DataFrame) -> str:
         name = f"w-{uuid.uuid4().hex}"
         (df.withColumn(BUCKET, self.bucket_of()).repartition(self.buckets, BUCKET)
@@ -106,11 +133,22 @@ class KeyedTable:
         return name
 
     def replace(self, df: DataFrame) -> None:
-        """Discard every earlier row and publish ``df`` as the whole table."""
+        """Discard every earlier row and publish ``df`` as the whole table.
+
+        A null or repeated key raises an error before anything is published.
+        """
+        after = len(self._manifests())
         folder = self._write_folder(df)
+        self._check_keys(folder)
         entries = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET),
                                                          F.lit(folder).alias("folder"))
-        self._publish(entries)
+        self._publish(entries, after)
+
+    def _check_keys(self, folder: str) -> None:
+        keys = self.spark.read.parquet(f"{self.path}/data/{folder}").groupBy(self.key).count()
+        bad = keys.where(F.col(self.key).isNull() | (F.col("count") > 1)).first()
+        if bad is not None:
+            raise ValueError(f"key {bad[self.key]!r} is null or occurs {bad['count']} times")
 
     def upsert(self, updates: DataFrame, order: list[str] | None = None, columns: list[str] | None = None) -> None:
         """Insert new keys and replace the whole row of known keys; other rows stay.
@@ -122,6 +160,7 @@ class KeyedTable:
         ``columns`` (default: all update columns) are the ones stored.  Only
         the buckets the updates touch are read, merged and rewritten.
         """
+        after = len(self._manifests())
         man = self.current_manifest()
         if order:
             updates = latest_per_key(updates, self.key, order)
@@ -131,6 +170,10 @@ class KeyedTable:
             self.replace(updates)
             return
         entries = [(r[BUCKET], r["folder"]) for r in man.collect()]
+        if not entries:
+            if not updates.isEmpty():
+                self.replace(updates)
+            return
         cached = updates.persist()
         touched = sorted(r[0] for r in cached.select(self.bucket_of().alias("b")).distinct().collect())
         if not touched:
@@ -146,8 +189,9 @@ class KeyedTable:
             kept = target.join(updates.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(updates)
         folder = self._write_folder(merged)
+        self._check_keys(folder)
         new_entries = [(b, f) for b, f in entries if b not in set(touched)] + [(b, folder) for b in touched]
-        self._publish(self.spark.createDataFrame(new_entries, f"{BUCKET} int, folder string"))
+        self._publish(self.spark.createDataFrame(new_entries, f"{BUCKET} int, folder string"), after)
         cached.unpersist()
 
     def register(self, view: str) -> DataFrame:

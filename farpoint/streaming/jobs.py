@@ -164,11 +164,12 @@ class ScoringStream:
             write_batch_partition(scored.select(*ENVELOPE, "id", "cluster", "umbral"), self.paths.scores, batch_id)
             self.table.upsert(scored, order=ORDER, columns=[*KEYED_COLUMNS, *ORDER])
             self.refresh_reports(batch_id)
-            pts = scored.select("msg_partition", "msg_offset", "id", F.col("pc1").alias("x"), F.col("pc2").alias("y"),
+            pts = scored.select("msg_partition", "msg_offset", "id", F.col("pc1").alias("x"), (F.col("pc2") if "pc2" in scored.columns else F.lit(0.0)).alias("y"),
                                 (F.col("cluster") + 1).alias("grp"))
-            cen = centres_frame(self.spark, model).select(
+            centres = centres_frame(self.spark, model)
+            cen = centres.select(
                 F.lit(None).cast("int").alias("msg_partition"), F.lit(None).cast("bigint").alias("msg_offset"),
-                F.lit(None).cast("bigint").alias("id"), F.col("c1").alias("x"), F.col("c2").alias("y"),
+                F.lit(None).cast("bigint").alias("id"), F.col("c1").alias("x"), (F.col("c2") if "c2" in centres.columns else F.lit(0.0)).alias("y"),
                 F.lit(0).alias("grp"))
             write_batch_partition(pts.unionByName(cen), self.paths.scatter, batch_id)
             scored.unpersist()

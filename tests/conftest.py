@@ -26,6 +26,6 @@ def spark():
     session = build_session("local[*]", shuffle_partitions=8, app="farpoint-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="farpoint-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farpoint-tests-"))
     yield session
     session.stop()
