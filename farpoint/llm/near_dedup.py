@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,8 @@ MANTISSA = 10
 CHANCE = 1 / 3 / (1 << MANTISSA)
 #: Five standard deviations of an estimate from all registers at a similarity of 0.8.
 MARGIN = 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
-CROWD = 32
+#: Sets in a band up to which all are paired at once; larger crowds are cut into blocks of about so many sets and hashes.
+CROWD, BLOCK_SETS, BLOCK_HASHES = 32, 2048, 1 << 20
 _SALTS = np.random.default_rng(3).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -73,10 +74,11 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows with a null id have is linked with nothing else.
 
     Sets that share a band of registers are candidates.  In a bucket of up to
-    ``CROWD`` sets each pair is one.  In a larger one, sets pair with its most
-    central members: a crowd around a common origin is linked through it, and the
-    sets' other bands lead to their other neighbours.  Estimates rule out what is
-    far from similar enough, and the full sets decide.
+    ``CROWD`` sets each pair is one.  In a larger one, sets first pair with its most
+    central members, which links a crowd around a common origin; then each set that
+    is still apart from the crowd's largest component meets all the others, block by
+    block.  Estimates rule out what is far from similar enough, and the full sets
+    decide.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -103,9 +105,11 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     tx.annotate(rows, "text", ["id"], start, fields).write.parquet(f"{folder}/sketches")
     known = spark.read.parquet(f"{folder}/sketches")
     classes = known.where("n_shingles > 0").groupBy("u", "v").agg(F.min("id").alias("rep"))
-    sketches = known.join(classes, ["u", "v"]).where("id = rep").select("rep", "sketch", "bands")
-    pairs = _alike(_candidates(sketches.select("rep", "bands")), sketches.select("rep", "sketch"), percent / 100 - MARGIN).checkpoint()
-    _store_sets(rows, pairs, size, f"{folder}/sets")
+    sketches = known.join(classes, ["u", "v"]).where("id = rep").select("rep", "n_shingles", "sketch", "bands")
+    entries = _shared_bands(sketches)
+    crowds = _crowds(entries)
+    pairs = _alike(_candidates(entries, crowds), sketches.select("rep", "sketch"), percent / 100 - MARGIN).checkpoint()
+    _store_sets(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("rep")).distinct(), size, f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     # first the most similar partner of each, then what could still join two components
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a"))
@@ -114,26 +118,93 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     left, right = parts.toDF("a", "part_a"), parts.toDF("b", "part_b")
     rest = pairs.select("a", "b").join(best.select("a", "b"), ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left")
     rest = rest.where("part_a is null or part_b is null or part_a <> part_b").select("a", "b")
-    parts = connected_components(links.union(_confirmed(rest, sets, percent)))
+    links = links.union(_confirmed(rest, sets, percent)).checkpoint()
+    parts = connected_components(links)
+    parts = connected_components(links.union(_met_in_crowds(crowds, sketches, sets, parts, percent)))
     found = classes.join(parts, classes.rep == parts.node, "left").select("u", "v", F.coalesce("component", "rep").alias("component"))
     filled = known.where("n_shingles > 0").join(found, ["u", "v"]).select("id", "n_shingles", "component")
     return filled.union(known.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component")))
 
 
-def _candidates(banded: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets that share a band."""
-    entries = banded.select("rep", F.explode("bands").alias("band"))
+def _shared_bands(sketches: DataFrame) -> DataFrame:
+    """Each ``band`` that several sets have, with each such set and their number ``n``."""
+    entries = sketches.select("rep", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    entries = entries.join(shared, "band").checkpoint()
-    few = entries.where(F.col("n") <= CROWD).select("band", "rep")
-    pairs = few.toDF("band", "a").join(few.toDF("band", "b"), "band").where("a < b").select("a", "b")
+    return entries.join(shared, "band").checkpoint()
+
+
+def _crowds(entries: DataFrame) -> DataFrame:
+    """For each set in a crowded band, the band's most central and its least member."""
     many = entries.where(F.col("n") > CROWD)
     central = many.groupBy("rep").agg(F.sum("n").alias("weight"))
     ranked = many.join(central, "rep").groupBy("band").agg(F.max_by("rep", F.struct("weight", -F.col("rep"))).alias("centre"), F.min("rep").alias("least"))
-    to_centre = many.join(ranked, "band").select(F.explode(F.array("centre", "least")).alias("x"), "rep").where("x <> rep")
+    return many.join(ranked, "band").select("rep", "centre", "least").distinct().checkpoint()
+
+
+def _candidates(entries: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of sets that share a band; in a crowded one, of each set and the central ones."""
+    few = entries.where(F.col("n") <= CROWD).select("band", "rep")
+    pairs = few.toDF("band", "a").join(few.toDF("band", "b"), "band").where("a < b").select("a", "b")
+    to_centre = crowds.select(F.explode(F.array("centre", "least")).alias("x"), "rep").where("x <> rep")
     return pairs.union(to_centre.select(F.least("x", "rep"), F.greatest("x", "rep"))).distinct()
 
 
+def _met_in_crowds(crowds: DataFrame, sketches: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links within crowds between sets that have no component in common yet.
+
+    Sets that share a crowded band share its centre.  One of two such sets is outside
+    the largest component around the centre, so those outside meet all members.
+    Both sides are cut into blocks of bounded size, and each pair of blocks is one group.
+    """
+    labels = sketches.join(parts, sketches.rep == parts.node, "left").select("rep", F.coalesce("component", "rep").alias("part"), F.col("n_shingles").alias("size"))
+    members = crowds.select("centre", "rep").distinct().join(labels, "rep").checkpoint()
+    by_part = members.groupBy("centre", "part").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    around = by_part.groupBy("centre").agg(F.max_by("part", F.struct("n", "part")).alias("most"), F.count("*").alias("parts"), _blocks(F.sum("n"), F.sum("total")).alias("blocks"))
+    sized = members.join(around.where("parts > 1"), "centre").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    columns = ["centre", "rep", "part"]
+    inner = sized.select(*columns, "block", every.alias("other"), F.lit(False).alias("outside"))
+    outer = sized.where("part <> most").select(*columns, every.alias("block"), F.col("block").alias("other"), F.lit(True).alias("outside"))
+    # blocks without a set from outside have nothing to compare
+    inner = inner.join(outer.select("centre", "other").distinct(), ["centre", "other"], "left_semi").select(outer.columns)
+    placed = inner.union(outer).join(sketches.select("rep", "sketch"), "rep").join(sets.toDF("rep", "hashes"), "rep")
+    kind = sketches.schema["rep"].dataType
+
+    def meet(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        rep, part, outside = (group[c].to_numpy() for c in ("rep", "part", "outside"))
+        sketch_of = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in group["hashes"]]
+        sizes = np.array([len(h) for h in hashes])
+        inside, links = np.flatnonzero(~outside), []
+        for x in np.flatnonzero(outside):
+            may = (part[inside] != part[x]) & (100 * np.minimum(sizes[inside], sizes[x]) >= percent * np.maximum(sizes[inside], sizes[x]))
+            near = inside[may]
+            near = near[similarity(sketch_of[near], sketch_of[x]) >= percent / 100 - MARGIN]
+            for y in near[_similar(hashes[x], [hashes[y] for y in near], percent)]:
+                links.append((min(rep[x], rep[y]), max(rep[x], rep[y])))
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, group["rep"].type), "b": pa.array(b, group["rep"].type)})
+
+    return placed.groupBy("centre", "block", "other").applyInArrow(meet, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])).distinct()
+
+
+def _blocks(sets: Column, hashes: Column) -> Column:
+    """How many blocks so many sets with so many hashes are cut into."""
+    return F.greatest(F.ceil(sets / BLOCK_SETS), F.ceil(hashes / BLOCK_HASHES))
+
+
+def _similar(x: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets are similar enough to x."""
+    if not others:
+        return np.zeros(0, bool)
+    sizes = np.array([len(y) for y in others])
+    joined = np.concatenate(others)
+    same = x[np.minimum(np.searchsorted(x, joined), len(x) - 1)] == joined
+    common = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * common >= percent * (len(x) + sizes - common)
+
+
 def _alike(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """The pairs whose estimated similarity reaches ``least``, with the ``estimate``."""
     joined = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").select("a", "b", "x", "y")
@@ -149,9 +220,8 @@ def _alike(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     return joined.mapInArrow(run, T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("estimate", T.DoubleType())]))
 
 
-def _store_sets(rows: DataFrame, pairs: DataFrame, size: int, path: str) -> None:
-    """Write the full shingle sets of the documents that occur in a pair."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
+def _store_sets(rows: DataFrame, wanted: DataFrame, size: int, path: str) -> None:
+    """Write the full shingle sets of the documents whose ``id`` is wanted."""
 
     def start():
         return lambda texts: [pa.array([s.tobytes() for s in shingles(texts, size)], pa.binary())]
@@ -168,9 +238,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.searchsorted(x, y)
-                common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                keep.append(bool(_similar(x, [y], percent)[0]))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
     return joined.mapInArrow(run, T.StructType(pairs.schema.fields))

@@ -117,6 +117,26 @@ def test_near_duplicates(docs, rows, nothing, size):
     assert near_dedup.group_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_apart_from_the_centre_of_their_crowd(spark, monkeypatch):
+    """Variants of one text, too far from it and from each other, of which some have a close copy."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 16)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(400)]
+    texts = [" ".join(base)]
+    for i in range(60):
+        words = base.copy()
+        for at in rng.sample(range(0, 400, 4), 26):
+            words[at] = f"v{i}x{at}"
+        texts.append(" ".join(words))
+        if i % 6 == 0:
+            texts.append(f"{texts[-1]} more words")
+    sets = [{tuple(t.split()[a : a + 2]) for a in range(len(t.split()) - 1)} for t in texts]
+    near = [next(j for j, y in enumerate(sets) if len(x & y) >= 0.8 * len(x | y)) for x in sets]
+    assert len(set(near)) == 61
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.id: r.component for r in near_dedup.group_near_duplicates(docs, size=2).collect()} == dict(enumerate(near))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 40)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {**dict.fromkeys(range(21), 0), 30: 30, 40: 30}
