@@ -118,9 +118,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     left, right = parts.toDF("a", "part_a"), parts.toDF("b", "part_b")
     rest = pairs.select("a", "b").join(best.select("a", "b"), ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left")
     rest = rest.where("part_a is null or part_b is null or part_a <> part_b").select("a", "b")
-    links = links.union(_confirmed(rest, sets, percent)).checkpoint()
-    parts = connected_components(links)
-    parts = connected_components(links.union(_met_in_crowds(crowds, sketches, sets, parts, percent)))
+    parts = connected_components(links.union(_confirmed(rest, sets, percent)).union(_met_in_crowds(crowds, sketches, sets, parts, percent)))
     found = classes.join(parts, classes.rep == parts.node, "left").select("u", "v", F.coalesce("component", "rep").alias("component"))
     filled = known.where("n_shingles > 0").join(found, ["u", "v"]).select("id", "n_shingles", "component")
     return filled.union(known.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component")))
