@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farpoint.session import shared_dir
 
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 5, leading: int = 3, alike: float = 0.6, copied: float = 0.5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 5, leading: int = 3, alike: float = 0.6, shared: float = 0.25) -> DataFrame:
     """Remove boilerplate lines from the texts; all rows and all other columns stay.
 
     Numbers are variable fields.  A tree of fixed depth sorts the lines by word
@@ -18,10 +18,16 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     A template recurs if documents have its lines at least ``min_documents``
     times, each document's repeats of a line counting once; so does a single line.
 
-    If recurring lines make up more than ``copied`` of a text's characters, the
-    text is a copy of others and not a page with boilerplate: it stays whole, for
-    a step that compares documents.  Null texts, empty texts and blank lines stay.
-    Rows with equal texts count as separate documents.
+    Recurring lines go whatever their share of the text, with one exception: lines
+    also recur because whole documents were copied.  If they make up more than half
+    of a text, and other documents have the text as a whole, they stay for a step that
+    compares documents: if all its lines recur, or another document has the same text
+    or, besides them, ``shared`` of the word pairs in its other lines.  Even there those
+    lines go that at least ``min_documents`` different texts have beside mostly lines of
+    their own.
+
+    Null texts, empty texts and blank lines stay.  Rows with equal texts count as
+    separate documents where not said otherwise.
     """
     shared_dir(docs.sparkSession)
     lines = F.split(_masked(docs[text]), "\n")
@@ -36,18 +42,63 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     same = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("template", " "), lambda a, b: a == b), lambda equal: equal))
     sorted_in = found.join(templates, "leaf").select("leaf", "n", F.xxhash64("line").alias("hash"), (same >= alike * F.size(F.split("line", " "))).alias("follows"))
     often = sorted_in.where("follows").groupBy("leaf").agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
-    dropped = sorted_in.join(often, "leaf", "left").where((F.col("n") >= min_documents) | (F.col("follows") & F.col("total").isNotNull())).select("hash").distinct().checkpoint()
+    recurs = sorted_in.join(often, "leaf", "left").where((F.col("n") >= min_documents) | (F.col("follows") & F.col("total").isNotNull()))
+    dropped = recurs.select("hash", F.when(F.col("follows"), F.col("leaf")).otherwise(F.col("hash")).alias("template")).distinct().checkpoint()
 
     # equal texts lose the same lines, so the text's digest finds them again
-    hashes = docs.select(_key(docs[text]).alias("key"), F.explode(F.transform(written, lambda line: F.xxhash64(line))).alias("hash"))
-    by_text = hashes.join(dropped, "hash", "left_semi").groupBy("key").agg(F.collect_set("hash").alias("gone"))
+    # and an array of one holds the split text, so that it is split only once
+    sized = F.transform(F.array(written), lambda split: F.struct(F.length(F.array_join(split, "")).alias("length"), F.transform(split, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"))).alias("lines")))
+    hashes = docs.select(_key(docs[text]).alias("key"), F.explode(sized).alias("all")).select("key", "all.length", F.explode("all.lines").alias("line")).select("key", "length", "line.*")
+    by_text = hashes.join(dropped, "hash").groupBy("key", "length").agg(F.collect_set(F.struct("hash", "size", "template")).alias("lines")).withColumn("recurring", _size("lines") / F.col("length")).checkpoint()
+    mixed = by_text.where("recurring <= 0.2").select(F.explode(F.array_distinct("lines.template")).alias("template"))
+    boilerplate = mixed.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
+    unsure = by_text.where("recurring > 0.5").select("key", "length", "recurring", F.explode("lines").alias("line")).select("key", "length", "recurring", "line.*").join(boilerplate, "template", "left_anti")
+    unsure = unsure.groupBy("key", "length", "recurring").agg(F.collect_set(F.struct("hash", "size")).alias("unsure")).where(_size("unsure") > 0.5 * F.col("length")).checkpoint()
+    compared = docs.select(_key(docs[text]).alias("key"), docs[text].alias("text")).join(unsure.select("key", "recurring"), "key")
+    copies = _shared_texts(compared, shared).union(unsure.where("recurring = 1").select("key"))
+    spared = unsure.join(copies, "key", "left_semi").select("key", F.col("unsure.hash").alias("spared"))
+    gone = F.array_except("lines.hash", F.coalesce("spared", F.array().cast("array<bigint>")))
+    by_text = by_text.join(spared, "key", "left").select("key", gone.alias("gone"))
+
     row = docs.select(F.struct("*").alias("row"), _key(docs[text]).alias("key")).join(by_text, "key", "left")
     body = F.col(f"row.`{text}`")
     places = F.zip_with(F.split(body, "\n"), F.split(_masked(body), "\n"), lambda line, masked: F.struct(line.alias("line"), F.array_contains("gone", F.xxhash64(masked)).alias("gone")))
     kept = F.array_join(F.transform(F.filter(places, lambda place: ~place["gone"]), lambda place: place["line"]), "\n")
-    cleaned = row.withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
-    final = F.when(F.length("kept") >= (1 - copied) * F.length(body), F.col("kept")).otherwise(body)
-    return cleaned.select(*[final.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    final = F.when(F.size("gone") > 0, kept).otherwise(body)
+    return row.select(*[final.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+
+
+def _size(lines: str) -> Column:
+    """Characters of the lines, repeats counting once."""
+    return F.aggregate(f"{lines}.size", F.lit(0), lambda total, size: total + size)
+
+
+def _shared_texts(texts: DataFrame, shared: float, smallest: int = 16) -> DataFrame:
+    """Keys of the texts that several rows have or that another text has apart from edits.
+
+    The other text must have as many of the word pairs as lie in recurring lines, and
+    ``shared`` of the rest; pages that have only recurring lines in common don't.
+
+    Similar texts have some of their smallest pair hashes in common.  Among the
+    texts that have such a hash, each is compared with two, which differ from hash
+    to hash; so the work grows with the number of texts, also in large groups.
+    """
+    def pairs_of(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)))
+        return F.array_sort(F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 2)))))
+
+    # the outer transform splits each text only once
+    distinct = texts.groupBy("key").agg(F.count("*").alias("rows"), F.first("text").alias("text"), F.first("recurring").alias("recurring"))
+    distinct = distinct.select("key", "rows", "recurring", F.transform(F.array(F.split(F.trim("text"), "\\s+")), pairs_of)[0].alias("pairs")).checkpoint()
+
+    members = distinct.where("rows = 1").select("key", "recurring", "pairs", F.explode(F.slice("pairs", 1, smallest)).alias("bucket"))
+    every = distinct.select("key", F.struct("key", "pairs").alias("text"), F.explode(F.slice("pairs", 1, smallest)).alias("bucket"))
+    order = F.xxhash64("bucket", "key")
+    centres = every.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("text", order).alias("last"), F.min_by("text", order).alias("first")).where("n > 1")
+    centres = centres.select("bucket", F.explode(F.array("first", "last")).alias("centre")).checkpoint()
+    least = (F.col("recurring") + shared * (1 - F.col("recurring"))) * F.size("pairs")
+    alike = members.join(centres, "bucket").where((F.col("key") != F.col("centre.key")) & (F.size(F.array_intersect("pairs", "centre.pairs")) >= least))
+    return distinct.where("rows > 1").select("key").union(alike.select("key")).distinct()
 
 
 def _masked(text: Column) -> Column:

@@ -257,3 +257,21 @@ def test_recurring_templates_are_dropped(spark, nothing):
     assert all(found[i].text == made[i][1].split("\nServed")[0] + "\n" for i in range(8))
     assert all(found[i].text == made[i][1] for i in range(8, 18))
     assert line_templates.drop_recurring_lines(nothing).count() == 0
+
+
+def test_short_pages_lose_their_boilerplate_and_copies_keep_their_text(spark):
+    rng = random.Random(5)
+
+    def letters(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(words))
+
+    head, foot, article = letters(12), letters(9), [letters(60), letters(50)]
+    own = [letters(8) for _ in range(8)]
+    made = [f"{head}\n{line}\n{foot}" for line in own]
+    # copies with one word replaced, long pages with a common line, and a page that has only this line
+    copies = ["\n".join([article[0], article[1].replace(article[1].split(" ")[20 + i], "edited")]) for i in range(8)]
+    common, long = letters(6), [letters(70) for _ in range(5)]
+    made += copies + [f"{line}\n{common}" for line in long] + [common]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [found[i] for i in range(22)] == own + copies + long + [""]
