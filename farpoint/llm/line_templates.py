@@ -15,7 +15,9 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     count and by their first ``leading`` words.  The line that most documents
     have in a leaf is its template, and the leaf's other lines follow it where at
     least ``alike`` of their words agree: the words that differ are variable too.
-    A template recurs if documents have its lines at least ``min_documents``
+    Lines of a leaf that this leaves over are grouped by the further words that most
+    documents have at the same places, as many as make ``alike`` of the line: each
+    group has a template of its own.  A template recurs if documents have its lines at least ``min_documents``
     times, each document's repeats of a line counting once; so does a single line.
 
     Recurring lines go whatever their share of the text, with one exception: lines
@@ -40,10 +42,11 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
 
     templates = found.groupBy("leaf").agg(F.max_by("line", F.struct("n", F.xxhash64("line"))).alias("template"))
     same = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("template", " "), lambda a, b: a == b), lambda equal: equal))
-    sorted_in = found.join(templates, "leaf").select("leaf", "n", F.xxhash64("line").alias("hash"), (same >= alike * F.size(F.split("line", " "))).alias("follows"))
+    sorted_in = found.join(templates, "leaf").select("leaf", "line", "n", F.xxhash64("line").alias("hash"), (same >= alike * F.size(F.split("line", " "))).alias("follows"))
     often = sorted_in.where("follows").groupBy("leaf").agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
-    recurs = sorted_in.join(often, "leaf", "left").where((F.col("n") >= min_documents) | (F.col("follows") & F.col("total").isNotNull()))
-    dropped = recurs.select("hash", F.when(F.col("follows"), F.col("leaf")).otherwise(F.col("hash")).alias("template")).distinct().checkpoint()
+    placed = sorted_in.join(often, "leaf", "left").withColumn("recurs", (F.col("n") >= min_documents) | (F.col("follows") & F.col("total").isNotNull())).checkpoint()
+    first = placed.where("recurs").select("hash", F.when(F.col("follows"), F.col("leaf")).otherwise(F.col("hash")).alias("template"))
+    dropped = first.union(_further_templates(placed.where("not recurs"), min_documents, leading, alike)).distinct().checkpoint()
 
     # equal texts lose the same lines, so the text's digest finds them again
     # and an array of one holds the split text, so that it is split only once
@@ -68,6 +71,18 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     return row.select(*[final.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
+def _further_templates(lines: DataFrame, min_documents: int, leading: int, alike: float) -> DataFrame:
+    """Hashes of the lines that agree with enough others of their leaf in their commonest words, and their templates."""
+    words = F.split("line", " ")
+    needed = (F.ceil(alike * F.size(words)) - leading).cast("int")
+    further = lines.select("leaf", "hash", "n", needed.alias("needed"), F.posexplode(F.slice(words, leading + 1, F.size(words))).alias("place", "word"))
+    common = further.groupBy("leaf", "place", "word").agg(F.sum("n").alias("documents")).where(F.col("documents") >= min_documents)
+    by_line = further.join(common, ["leaf", "place", "word"]).groupBy("leaf", "hash", "n", "needed").agg(F.sort_array(F.collect_list(F.struct("documents", "place", "word")), asc=False).alias("words"))
+    grouped = by_line.where(F.size("words") >= F.col("needed")).select("hash", "n", F.xxhash64("leaf", F.slice("words", 1, F.col("needed"))).alias("template")).checkpoint()
+    often = grouped.groupBy("template").agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
+    return grouped.join(often, "template", "left_semi").select("hash", "template")
+
+
 def _size(lines: str) -> Column:
     """Characters of the lines, repeats counting once."""
     return F.aggregate(f"{lines}.size", F.lit(0), lambda total, size: total + size)

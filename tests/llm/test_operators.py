@@ -275,3 +275,19 @@ def test_short_pages_lose_their_boilerplate_and_copies_keep_their_text(spark):
     docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
     found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
     assert [found[i] for i in range(22)] == own + copies + long + [""]
+
+
+def test_a_leaf_has_several_templates(spark):
+    rng = random.Random(6)
+
+    def letters(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(words))
+
+    # names and forums are made up for the test
+    own = [letters(60) for _ in range(16)]
+    made = [f"{line}\nPosted by user {letters(2)} in forum {letters(1)}" for line in own[:8]]
+    made += [f"{line}\nPosted by user comments are not moderated here" for line in own[8:]]
+    single = f"{letters(60)}\nPosted by user request after the meeting ended"
+    docs = spark.createDataFrame(list(enumerate(made + [single])), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [found[i] for i in range(17)] == own + [single]
