@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import decontamination, fingerprints, language, line_templates, near_dedup, phrase_dedup, pieces, substring_dedup, token_counts, toxicity
+from farpoint.llm import decontamination, fingerprints, language, lexical_search, line_quality, line_templates, near_dedup, phrase_dedup, pieces, substring_dedup, token_counts, toxicity, whitening
 from farpoint.session import run_dir, table
 
 
@@ -100,3 +100,19 @@ def remove_recurring_phrases(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without windows of 13 words that an earlier document has."""
     found = phrase_dedup.remove_recurring_phrases(table(spark, root, "documents"), ["doc_id"])
     return found.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def judge_line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document, and whether it stays once lines that break a rule are gone."""
+    found = line_quality.clean_lines(table(spark, root, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost", "faults", sha256(F.col("cleaned")).alias("cleaned_sha256"))
+
+
+def rank_benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents of the whole corpus that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its first eight whitened components."""
+    return whitening.whiten(table(spark, root, "embeddings"), ["vec_id"])

@@ -96,6 +96,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts])
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A number for each byte, to be hashed in spans."""
+    return _BYTE_VALUES[data]
+
+
 def byte_hashes(data: np.ndarray, k: int) -> np.ndarray:
     """The hash of data[i:i + k] for every i."""
     at = np.arange(max(0, len(data) - k + 1))
