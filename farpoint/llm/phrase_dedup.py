@@ -57,15 +57,15 @@ def remove_recurring_phrases(docs: DataFrame, keep: list[str], doc_id: str = "do
 
 
 def locate(found: rc.Found, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Find every occurrence of the phrases of ``span`` words that more than one place has."""
+    """Find every occurrence of the phrases of ``span`` words that more than one place in the stretches has."""
     least: dict[str, int] = {}
     confirmed: set[str] = set()
     stretches = [b.decode() for b in found.body]
-    for stretch, places, first in zip(stretches, found.places.tolist(), found.least.tolist(), strict=True):
+    for stretch, first in zip(stretches, found.least.tolist(), strict=True):
         words = stretch.split(" ")
         for i in range(len(words) - span + 1):
             phrase = f" {' '.join(words[i : i + span])} "
-            if phrase in least or places > 1:
+            if phrase in least:
                 confirmed.add(phrase)
             least[phrase] = min(first, least.get(phrase, first))
     automaton = ahocorasick.Automaton()

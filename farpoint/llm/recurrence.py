@@ -3,14 +3,14 @@
 Every window belongs to its least k-gram, its anchor.  Equal windows have equal
 anchors, so only the surroundings of recurring anchors need a closer look:
 
-1. count the anchors' hashes, and note in a bitmap of fixed size which recur (it may
-   say so of others too, which costs time only);
-2. list the stretches of windows around recurring anchors by their digests; where
-   all stretches of an anchor are equal, their number says whether they recur;
-3. send the text of the others to the partition of their anchor, once for each task
-   that has it, where an index finds the recurring windows in them; if an anchor is
-   crowded with different stretches, their windows are counted by digests instead,
-   so that no partition waits for a hot anchor;
+1. count the anchors' hashes, and note in a bitmap which recur (it may say so of
+   others too, which costs time only; its size follows their number up to a bound);
+2. list the stretches of windows around recurring anchors by their digests; a stretch
+   that has several places recurs as a whole;
+3. where an anchor has different stretches, send their texts to its partition, once for
+   each task that has them, where an index finds the recurring windows in them; if an
+   anchor is crowded with them, their windows are counted by digests instead, and no
+   partition gathers them;
 4. join the findings to the places where the stretches occur.
 """
 
@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 from farpoint.llm import texts as tx
 from farpoint.session import run_dir, shared_dir
 
-WORD_BITS = 20
+#: Bits of a bitmap for each hash it marks, and the most words of 64 bits that one has.
+MARK_BITS = 16
+MARK_WORDS = 1 << 22
 CROWD = 4096
 BATCH_BYTES = 2 << 20
 
@@ -46,15 +48,14 @@ class Units:
 
 @dataclass
 class Found:
-    """Columns of a batch of stretches: anchor, body, number of documents' places with it, least id among them."""
+    """Columns of a batch of different stretches: anchor, body, least id of the documents that have it."""
 
     anchor: np.ndarray
     body: list[bytes]
-    places: np.ndarray
     least: np.ndarray
 
 
-#: Turns a batch of stretches into row, first and last window (from 0), and least id of runs of windows that recur.
+#: Turns a batch of different stretches into row, first and last window (from 0), and least id of runs of windows that recur.
 Solver = Callable[[Found], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -68,35 +69,39 @@ def recurring_spans(rows: DataFrame, units: Callable[[pa.LargeStringArray], Unit
     shared_dir(rows.sparkSession)
     anchors = tx.annotate(rows, "text", ["id"], lambda: lambda texts: [_anchors(texts, units, k, span)], [T.StructField("hashes", T.ArrayType(T.LongType()))])
     counted = anchors.select("id", F.explode("hashes").alias("hash")).groupBy("hash")
-    counted = counted.agg(F.count("*").alias("n")).where("n > 1") if elsewhere else counted.agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").withColumn("n", F.lit(1))
+    counted = counted.agg(F.count("*").alias("n")).where("n > 1") if elsewhere else counted.agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     spark = rows.sparkSession
-    recurring = spark.sparkContext.broadcast(_bitmaps(counted))
+    folder = run_dir(spark, "recurrence")
+    counted.select("hash").write.parquet(f"{folder}/anchors")
+    recurring = spark.sparkContext.broadcast(_bitmap(spark.read.parquet(f"{folder}/anchors")))
 
     def start():
         return lambda texts: [_stretches(texts, units, k, span, recurring.value)]
 
     item = T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "digest", "start", "windows")])
-    folder = run_dir(spark, "recurrence")
     tx.annotate(rows, "text", ["key"], start, [T.StructField("found", T.ArrayType(item))]).select("key", F.explode("found").alias("s")).select("key", "s.*").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places").withColumn("id", F.lit(0).cast("long") if elsewhere else F.col("key.id"))
     places.groupBy("anchor", "digest").agg(F.max("windows").alias("windows"), F.count("*").alias("places"), F.min("id").alias("least")).write.parquet(f"{folder}/stretches")
     each = spark.read.parquet(f"{folder}/stretches")
-    maps = _bitmaps(each.groupBy(F.col("anchor").alias("hash")).agg(F.count("*").alias("n")).where("n > 1"))
-    differing = spark.sparkContext.broadcast(np.stack([recurring.value[0], *maps]))
+    each.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/differing")
+    differing = spark.read.parquet(f"{folder}/differing")
+    few, many = (differing.where(F.col("n") > CROWD if crowded else F.col("n") <= CROWD).select("anchor") for crowded in (False, True))
+    marked = [spark.sparkContext.broadcast(_bitmap(a.withColumnRenamed("anchor", "hash"))) for a in (few, many)]
 
     def sent(crowded: bool, kind: T.DataType) -> DataFrame:
-        """What the index needs of each stretch that is not alone with its anchor."""
+        """What decides about each stretch that is not alone with its anchor."""
 
         def start():
             seen: set[tuple[int, int]] = set()
-            return lambda texts: [_contents(texts, units, k, span, differing.value, seen, crowded)]
+            return lambda texts: [_contents(texts, units, k, span, marked[crowded].value, seen, crowded)]
 
         item = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("content", kind)])
         return tx.annotate(rows, "text", ["id"], start, [T.StructField("found", T.ArrayType(item))]).select(F.explode("found").alias("s")).select("s.*")
 
-    asked = each.unionByName(sent(False, T.BinaryType()).withColumnRenamed("content", "body"), allowMissingColumns=True)
+    asked = each.join(few, "anchor", "left_semi").unionByName(sent(False, T.BinaryType()).withColumnRenamed("content", "body"), allowMissingColumns=True)
     solved = asked.repartition("anchor").sortWithinPartitions("anchor", "digest", F.desc_nulls_last("windows")).mapInArrow(_solver(solve), "anchor long, digest long, lo long, hi long, least long")
-    if maps[1].any():
+    solved = solved.union(each.where("places > 1").select("anchor", "digest", F.lit(0).cast("long"), F.col("windows") - 1, "least"))
+    if not many.isEmpty():
         windows = sent(True, T.ArrayType(T.LongType())).dropDuplicates(["anchor", "digest"]).join(each, ["anchor", "digest"])
         windows = windows.select("anchor", "digest", "places", "least", F.posexplode("content").alias("at", "window")).checkpoint()
         often = windows.groupBy("anchor", "window").agg(F.sum("places").alias("n"), F.min("least").alias("least")).where("n > 1")
@@ -121,19 +126,22 @@ def _anchors(texts: pa.LargeStringArray, units: Callable, k: int, span: int) ->
     return _grouped(np.searchsorted(u.first, start, "right") - 1, len(texts), pa.array(hashes[at].view(np.int64)))
 
 
-def _bitmaps(recurring: DataFrame) -> np.ndarray:
-    """Two bitmaps of 2 ** WORD_BITS words each: all these hashes, and those with more than CROWD rows."""
-    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    words = recurring.groupBy(F.shiftrightunsigned("hash", 64 - WORD_BITS).alias("word")).agg(F.bit_or(bit).alias("any"), F.bit_or(F.when(F.col("n") > CROWD, bit).otherwise(F.lit(0))).alias("many")).toArrow()
-    maps = np.zeros((2, 1 << WORD_BITS), np.uint64)
-    maps[:, words["word"].to_numpy()] = [words["any"].to_numpy().view(np.uint64), words["many"].to_numpy().view(np.uint64)]
-    return maps
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of the column ``hash``."""
+    size = 1 << max(0, hashes.count() * MARK_BITS // 64).bit_length()
+    size = min(size, MARK_WORDS)
+    # anchors are the least of many hashes, so only their lower bits are evenly spread
+    word, bit = F.col("hash").bitwiseAND(size - 1), F.expr("shiftleft(1L, cast(shiftright(hash, 32) & 63 as int))")
+    words = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(size, np.uint64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return marks
 
 
-def _held(anchor: np.ndarray, maps: np.ndarray) -> np.ndarray:
-    """Whether each anchor is in each bitmap."""
-    words = maps[:, (anchor >> np.uint64(64 - WORD_BITS)).astype(np.int64)]
-    return (words >> (anchor & np.uint64(63))) & np.uint64(1) == 1
+def _held(anchor: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each anchor."""
+    words = marks[(anchor & np.uint64(len(marks) - 1)).astype(np.int64)]
+    return (words >> (anchor >> np.uint64(32) & np.uint64(63))) & np.uint64(1) == 1
 
 
 def _chosen(u: Units, k: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,19 +155,18 @@ def _stretches(texts: pa.LargeStringArray, units: Callable, k: int, span: int, r
     """The stretch of each recurring anchor."""
     u = units(texts)
     anchor, start, end = _chosen(u, k, span)
-    use = _held(anchor, recurring)[0]
+    use = _held(anchor, recurring)
     anchor, start, end = anchor[use], start[use], end[use]
     owner = np.searchsorted(u.first, start, "right") - 1
     columns = [anchor.view(np.int64), tx.span_hashes(u.hashes, start, end).view(np.int64), start - u.first[owner], end - start - span + 1]
     return _grouped(owner, len(texts), pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "digest", "start", "windows"]))
 
 
-def _contents(texts: pa.LargeStringArray, units: Callable, k: int, span: int, maps: np.ndarray, seen: set[tuple[int, int]], crowded: bool) -> pa.Array:
+def _contents(texts: pa.LargeStringArray, units: Callable, k: int, span: int, marks: np.ndarray, seen: set[tuple[int, int]], crowded: bool) -> pa.Array:
     """The text, or with ``crowded`` the digests of all windows, of each stretch whose anchor has others, unless the task has sent it."""
     u = units(texts)
     anchor, start, end = _chosen(u, k, span)
-    recurs, differs, many = _held(anchor, maps)
-    use = np.flatnonzero(recurs & differs & (many == crowded))
+    use = np.flatnonzero(_held(anchor, marks))
     digests = tx.span_hashes(u.hashes, start[use], end[use]).view(np.int64)
     new = []
     for i, pair in enumerate(zip(anchor[use].tolist(), digests.tolist(), strict=True)):
@@ -178,19 +185,13 @@ def _contents(texts: pa.LargeStringArray, units: Callable, k: int, span: int, ma
 
 
 def _solver(solve: Solver) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Solve whole anchors, as many at a time as fit a batch; a stretch that occurs twice recurs as a whole."""
+    """Solve whole anchors, as many at a time as fit a batch."""
 
     def finish(table: pa.Table) -> pa.RecordBatch:
-        # each stretch has a row with its numbers and then, if it was sent, rows with its text
+        # each stretch has a row with its numbers and then rows with its text; the bitmap also let texts of others in
         at = np.flatnonzero(table["windows"].is_valid().to_numpy())
-        has_body = np.append(table["body"].is_valid().to_numpy(), False)[at + 1]
-        anchor, digest, windows, places, least = (table[c].take(at).to_numpy() for c in ("anchor", "digest", "windows", "places", "least"))
-        # without texts, the anchor has one stretch only, or is crowded: then its windows are counted elsewhere
-        sure, other = np.flatnonzero(~has_body & (places > 1)), np.flatnonzero(has_body)
-        rows, lo, hi, first = sure, np.zeros(len(sure), np.int64), windows[sure] - 1, least[sure]
-        if len(other):
-            r, a, b, f = solve(Found(anchor[other], table["body"].take(at[other] + 1).to_pylist(), places[other], least[other]))
-            rows, lo, hi, first = (np.concatenate(x) for x in ((rows, other[r]), (lo, a), (hi, b), (first, f)))
+        anchor, digest, least = (table[c].take(at).to_numpy() for c in ("anchor", "digest", "least"))
+        rows, lo, hi, first = solve(Found(anchor, table["body"].take(at + 1).to_pylist(), least)) if len(at) else (at,) * 4
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (anchor[rows], digest[rows], lo, hi, first)], ["anchor", "digest", "lo", "hi", "least"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -103,8 +103,7 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text", length:
 
     def solve(found: rc.Found) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         index = RunIndex(found.body)
-        often = np.repeat(found.places > 1, [len(b) for b in found.body])
-        repeated = (index.left >= length) & (often | (index.matches() >= length))
+        repeated = (index.left >= length) & (index.matches() >= length)
         edges = np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]]))
         # stretches end with windows that don't fit, so no run goes from one into the next
         lo, hi = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
