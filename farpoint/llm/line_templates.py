@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from farpoint.session import shared_dir
 
+#: Keys that are broadcast at most: about 100 MB.
+BROADCAST_KEYS = 1 << 20
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 5, leading: int = 3, alike: float = 0.6, shared: float = 0.25) -> DataFrame:
+
+def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 5, leading: int = 3, alike: float = 0.6, shared: float = 0.25, mixed: float = 0.2, mostly: float = 0.5) -> DataFrame:
     """Remove boilerplate lines from the texts; all rows and all other columns stay.
 
     Numbers are variable fields.  A tree of fixed depth sorts the lines by word
@@ -21,12 +24,12 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     times, each document's repeats of a line counting once; so does a single line.
 
     Recurring lines go whatever their share of the text, with one exception: lines
-    also recur because whole documents were copied.  If they make up more than half
+    also recur because whole documents were copied.  If they make up more than ``mostly``
     of a text, and other documents have the text as a whole, they stay for a step that
     compares documents: if all its lines recur, or another document has the same text
     or, besides them, ``shared`` of the word pairs in its other lines.  Even there those
-    lines go that at least ``min_documents`` different texts have beside mostly lines of
-    their own.
+    lines go that at least ``min_documents`` different texts have beside lines of their
+    own, as texts do of which recurring lines are ``mixed`` or less.
 
     Null texts, empty texts and blank lines stay.  Rows with equal texts count as
     separate documents where not said otherwise.
@@ -37,7 +40,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
 
     leaves = docs.select(F.explode(F.array_distinct(F.transform(written, lambda line: _leaf(line, leading)))).alias("leaf"))
     recurring = leaves.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
-    found = docs.select(F.explode(written).alias("line")).withColumn("leaf", _leaf(F.col("line"), leading)).join(recurring, "leaf", "left_semi")
+    found = _having(docs.select(F.explode(written).alias("line")).withColumn("leaf", _leaf(F.col("line"), leading)), recurring)
     found = found.groupBy("leaf", "line").agg(F.count("*").alias("n")).checkpoint()
 
     templates = found.groupBy("leaf").agg(F.max_by("line", F.struct("n", F.xxhash64("line"))).alias("template"))
@@ -53,12 +56,12 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     sized = F.transform(F.array(written), lambda split: F.struct(F.length(F.array_join(split, "")).alias("length"), F.transform(split, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"))).alias("lines")))
     hashes = docs.select(_key(docs[text]).alias("key"), F.explode(sized).alias("all")).select("key", "all.length", F.explode("all.lines").alias("line")).select("key", "length", "line.*")
     by_text = hashes.join(dropped, "hash").groupBy("key", "length").agg(F.collect_set(F.struct("hash", "size", "template")).alias("lines")).withColumn("recurring", _size("lines") / F.col("length")).checkpoint()
-    mixed = by_text.where("recurring <= 0.2").select(F.explode(F.array_distinct("lines.template")).alias("template"))
+    mixed = by_text.where(F.col("recurring") <= mixed).select(F.explode(F.array_distinct("lines.template")).alias("template"))
     boilerplate = mixed.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
-    unsure = by_text.where("recurring > 0.5").select("key", "length", "recurring", F.explode("lines").alias("line")).select("key", "length", "recurring", "line.*").join(boilerplate, "template", "left_anti")
-    unsure = unsure.groupBy("key", "length", "recurring").agg(F.collect_set(F.struct("hash", "size")).alias("unsure")).where(_size("unsure") > 0.5 * F.col("length")).checkpoint()
-    compared = docs.select(_key(docs[text]).alias("key"), docs[text].alias("text")).join(unsure.select("key", "recurring"), "key")
-    copies = _shared_texts(compared, shared).union(unsure.where("recurring = 1").select("key"))
+    unsure = by_text.where(F.col("recurring") > mostly).select("key", "length", "recurring", F.explode("lines").alias("line")).select("key", "length", "recurring", "line.*").join(boilerplate, "template", "left_anti")
+    unsure = unsure.groupBy("key", "length", "recurring").agg(F.collect_set(F.struct("hash", "size")).alias("unsure")).where(_size("unsure") > mostly * F.col("length")).checkpoint()
+    compared = _having(docs.select(_key(docs[text]).alias("key"), docs[text].alias("text")), unsure.select("key"))
+    copies = _shared_texts(compared.join(unsure.select("key", "recurring"), "key"), shared).union(unsure.where("recurring = 1").select("key"))
     spared = unsure.join(copies, "key", "left_semi").select("key", F.col("unsure.hash").alias("spared"))
     gone = F.array_except("lines.hash", F.coalesce("spared", F.array().cast("array<bigint>")))
     by_text = by_text.join(spared, "key", "left").select("key", gone.alias("gone"))
@@ -71,6 +74,12 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     return row.select(*[final.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
+def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct ``keys``; few keys go to the rows, so that no text is shuffled."""
+    keys = keys.checkpoint()
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, keys.columns, "left_semi")
+
+
 def _further_templates(lines: DataFrame, min_documents: int, leading: int, alike: float) -> DataFrame:
     """Hashes of the lines that agree with enough others of their leaf in their commonest words, and their templates."""
     words = F.split("line", " ")
