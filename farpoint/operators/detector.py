@@ -243,11 +243,27 @@ def first_rows_start(points: DataFrame, by: list[str], dims: list[str], order: s
     return {kk: np.array(v, dtype=float) for kk, v in out.items()}
 
 
+def first_keys_start(points: DataFrame, by: list[str], dims: list[str], key: str, first: list[str],
+                     k: int) -> dict[tuple, np.ndarray]:
+    """Start centres per group: of the k smallest distinct keys, the point of each one's first row by ``first``.
+
+    Both steps reduce their rows before the shuffle, so a key that is repeated
+    millions of times, or a crowded group, costs no task more than others.
+    """
+    rows = points.where(F.col(dims[0]).isNotNull()).groupBy(*by, key)
+    one = rows.agg(F.min_by(F.struct(*dims), F.struct(*first)).alias("_p")).select(*by, key, "_p.*")
+    return first_rows_start(one, by, dims, key, k, distinct=False)
+
+
 def fit_score(df: DataFrame, features: list[str], key: str, k: int = 4, n: int = 2, by: list[str] | None = None,
               max_iter: int = 60, tol: float | None = 1e-5, distinct_start: bool = True,
-              keep: list[str] | None = None) -> tuple[DataFrame, DetectorModel]:
+              keep: list[str] | None = None, first: list[str] | None = None) -> tuple[DataFrame, DetectorModel]:
     """Fit the detector per group and score the same rows.
 
+    k-means starts from the first distinct points by key or, with ``first``,
+    from the k smallest distinct keys, each at its first row by these columns,
+    so that the same rows always give the same scores.
+
     Returns rows with ``keep`` columns (default: all input columns), the group
     columns, ``pc1..pcn``, ``cluster`` and ``umbral``, plus the fitted model.
     Groups with a single row get null ``cluster`` and ``umbral``.
@@ -259,10 +275,11 @@ def fit_score(df: DataFrame, features: list[str], key: str, k: int = 4, n: int =
     dims = pc_names(n)
     cols = list(dict.fromkeys([*keep, *[c for c in keys if c != GROUP]]))
     projected = project(base, model).select(*cols, *([GROUP] if GROUP in keys else []), *dims)
-    points = projected.select(*keys, key, *dims).persist()
+    points = projected.select(*dict.fromkeys([*keys, key, *(first or [])]), *dims).persist()
     try:
         fit_groups = {g for g, gm in model.groups.items() if gm.n_rows >= 2}
-        start = first_rows_start(points, keys, dims, key, k, distinct_start)
+        start = (first_keys_start(points, keys, dims, key, first, k) if first
+                 else first_rows_start(points, keys, dims, key, k, distinct_start))
         start = {g: c for g, c in start.items() if g in fit_groups}
         centres, steps = lloyd(points, keys, dims, start, max_iter, tol)
     finally:

@@ -57,6 +57,18 @@ def parse_transactions(df: DataFrame, line_col: str, keep: list[str] | None = No
     return parsed.select(*keep, *TX_COLUMNS)
 
 
+def valid_and_invalid(df: DataFrame, line_col: str, keep: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both halves of one parse: the cached parse, its valid rows and its quarantined lines with their reason.
+
+    The caller releases the first frame when it has used the others.
+    """
+    parsed = parse_lines(df, line_col, keep)
+    bad = F.col("reason").isNotNull()
+    parsed = parsed.withColumn("_line", F.when(bad, F.col("_line"))).persist()
+    return (parsed, parsed.where(~bad).select(*keep, *TX_COLUMNS),
+            parsed.where(bad).select(*keep, F.col("_line").alias(line_col), "reason"))
+
+
 def quarantine(df: DataFrame, line_col: str, keep: list[str] | None = None, sep: str = ",") -> DataFrame:
     """The invalid lines of ``df[line_col]`` with ``keep`` columns, the line and the first reason it fails."""
     keep = list(keep or [])

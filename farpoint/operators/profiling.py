@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.operators.selection import values_at_ranks
 from farpoint.operators.stats import centred_cross_products, constant_safe_sd, eigen_desc, GROUP, moments
 
 
@@ -59,21 +60,27 @@ def column_summary(df: DataFrame, cols: list[str], exact: bool = True, accuracy:
     """Minimum, quartiles, median, mean and maximum of each column.
 
     ``exact=True`` interpolates linearly between order statistics at position
-    1 + (n - 1)p.  For very large tables ``exact=False`` uses the
-    Greenwald-Khanna sketch of ``percentile_approx``: each quantile is a value
-    of the column whose rank is within n / ``accuracy`` of the exact one, in
-    bounded memory per column.
+    1 + (n - 1)p, which :mod:`~farpoint.operators.selection` finds without
+    gathering a column.  ``exact=False`` needs one pass only: by the
+    Greenwald-Khanna sketch of ``percentile_approx``, each quantile is a value
+    of the column whose rank is within n / ``accuracy`` of the exact one.
     """
-    ps = [0.25, 0.5, 0.75]
-    if exact:
-        def q(p):
-            return lambda c: F.percentile(c, F.lit(p))
-    else:
-        def q(p):
-            return lambda c: F.percentile_approx(c, F.lit(p), F.lit(accuracy))
-    stats = {"min_value": F.min, "q1": q(ps[0]), "median": q(ps[1]), "mean": F.avg, "q3": q(ps[2]),
-             "max_value": F.max}
-    return per_feature(df, cols, stats)
+    ps = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    names = ["feature", "min_value", "q1", "median", "mean", "q3", "max_value"]
+    if not exact:
+        sketched = {name: lambda c, p=p: F.percentile_approx(c, F.lit(p), F.lit(accuracy)) for name, p in ps.items()}
+        return per_feature(df, cols, {"min_value": F.min, "mean": F.avg, "max_value": F.max, **sketched}).select(*names)
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols])))
+    place = {name: 1 + (F.col("size") - 1) * p for name, p in ps.items()}
+    found = values_at_ranks(long, ["feature"], "x", {name: (p, F.floor(place[name])) for name, p in ps.items()})
+
+    def quantile(name: str) -> Column:
+        beyond = place[name] - F.floor(place[name])
+        between = F.when(beyond > 0, F.col("value") + beyond * (F.col("following") - F.col("value"))).otherwise(F.col("value"))
+        return F.max(F.when(F.col("name") == name, between)).alias(name)
+
+    quantiles = found.groupBy("feature").agg(*[quantile(name) for name in ps])
+    return per_feature(df, cols, {"min_value": F.min, "mean": F.avg, "max_value": F.max}).join(quantiles, "feature", "left").select(*names)
 
 
 def covariance_eigen(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

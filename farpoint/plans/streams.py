@@ -8,15 +8,22 @@ stops it, and returns what the job stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-from farpoint.schema import MESSAGE_COLUMNS, TX_COLUMNS
+from farpoint.operators.detector import fit_score
+from farpoint.operators.parsing import valid_and_invalid
+from farpoint.operators.saved_model import save_model
+from farpoint.plans.jobs import score_archive
+from farpoint.schema import FEATURES, MESSAGE_COLUMNS, TX_COLUMNS
 from farpoint.session import run_dir
 from farpoint.sources.keyed import KeyedTable
-from farpoint.streaming import jobs
+from farpoint.sources.landing import read_landing
+from farpoint.streaming import drift, jobs
 from farpoint.streaming.source import capture_of_table, read_messages
 
 CARD_TX = "card-tx"
+# What a saved model looks at: the label and the growing id and time would not compare between batches.
+MODEL_FEATURES = [*FEATURES, "amount"]
 
 
 def _run(query) -> None:
@@ -54,6 +61,14 @@ def stream_land_hourly(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_text_landing(spark, f"{out}/landed")
 
 
+def archive_scoring_job(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every message body as text by topic and hour, then score each archived hour from that text."""
+    out = run_dir(spark, "archive-scoring")
+    stream = read_messages(spark, capture_of_table(root))
+    _run(jobs.land_hourly(stream, f"{out}/archive", f"{out}/checkpoint", trigger={"availableNow": True}))
+    return score_archive(spark, f"{out}/archive", f"{out}/scores")
+
+
 def stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The latest valid card-tx transaction per id, kept in a keyed table across batches."""
     out = run_dir(spark, "upsert-stream")
@@ -62,6 +77,40 @@ def stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     return KeyedTable(spark, f"{out}/table").read().select(*TX_COLUMNS)
 
 
+def train_model(spark: SparkSession, landing_root: str, out: str, topic: str = CARD_TX, k: int = 4, n: int = 2) -> None:
+    """Fit one model on all valid archived lines of a topic and save it as ``out/model``; invalid lines are quarantined.
+
+    k-means starts from the k smallest ids, each at its first archived line.
+    """
+    lines = read_landing(spark, landing_root).where(F.col("topic") == topic)
+    place = ["day", "hour", "file_name", "line_no"]
+    parsed, valid, invalid = valid_and_invalid(lines, "body", place)
+    try:
+        invalid.write.parquet(f"{out}/invalid-lines")
+        _, model = fit_score(valid, MODEL_FEATURES, "id", k, n, keep=["id", *place], first=place)
+        save_model(spark, model, f"{out}/model")
+    finally:
+        parsed.unpersist()
+
+
+def saved_model_scoring_job(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Score the card-tx stream by one model of the archived transactions, so that all scores compare."""
+    out = run_dir(spark, "saved-model")
+    train_model(spark, f"{root.rstrip('/')}/landed_lines.parquet", out, n=n)
+    stream = read_messages(spark, capture_of_table(root, topics=[CARD_TX]))
+    _run(jobs.score_by_saved_model(stream, f"{out}/model", MODEL_FEATURES, n, out, f"{out}/checkpoint"))
+    return jobs.read_batches(spark, f"{out}/scores", jobs.MODEL_SCORES_SCHEMA).select(
+        "msg_partition", "msg_offset", "id", "cluster", "umbral")
+
+
+def stream_batch_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival hour of card-tx messages, how far its cluster centres moved from the hour before."""
+    out = run_dir(spark, "drift")
+    stream = read_messages(spark, capture_of_table(root, topics=[CARD_TX]))
+    _run(drift.follow_centres(stream, out, f"{out}/checkpoint"))
+    return drift.centre_shifts(spark, out)
+
+
 def run_scoring(spark: SparkSession, root: str) -> jobs.ScoringStream:
     out = run_dir(spark, "scoring-stream")
     job = jobs.ScoringStream(spark, out)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from farpoint.operators import profiling, validity
 from farpoint.operators.discriminant import discriminant_directions, scatter_matrices
-from farpoint.operators.kmeans import first_points, label_rows, lloyd_until_stable
+from farpoint.operators.detector import fit_projection, pc_names, project
+from farpoint.operators.kmeans import first_points, fit_models, label_models
 from farpoint.operators.medoids import pam
 from farpoint.operators.pairs import pair_distances
+from farpoint.operators.quality import ranking_quality
 from farpoint.operators.silhouette import sampled_silhouette, silhouette_rows
 from farpoint.operators.stats import dot
 from farpoint.schema import FEATURES
@@ -97,15 +99,11 @@ def kmeans_labels(frame: DataFrame, ks: list[int], max_steps: int = 60) -> DataF
     Each k starts from the first k rows by line number; all k advance in the
     same pass over the rows, one aggregation per step.
     """
-    start_pts = first_points(frame, FEATURES, "row_no", max(ks))
-    start = {(k,): start_pts[:k] for k in ks}
-    kk = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
-    points = frame.select(kk, "row_no", *FEATURES).persist()
+    start = first_points(frame, FEATURES, "row_no", max(ks))
+    points = frame.select("row_no", *FEATURES).persist()
     try:
-        used, final, _ = lloyd_until_stable(points, ["k"], "row_no", FEATURES, start, max_steps)
-        labelled = label_rows(points, ["k"], "row_no", FEATURES, used, final).select(
-            F.col("k").cast("int").alias("k"), "row_no", F.col("cluster").cast("int").alias("cluster"), "dist2")
-        return labelled.checkpoint(eager=True)
+        used, final = fit_models(points.select(*FEATURES), {k: start[:k] for k in ks}, max_steps)
+        return label_models(points, "row_no", used, final).checkpoint(eager=True)
     finally:
         points.unpersist()
 
@@ -335,6 +333,44 @@ def silhouette_widths(spark: SparkSession, root: str) -> DataFrame:
         "id", "batch_id", "cluster", F.col("neighbour").cast("int").alias("neighbour"), "width")
 
 
+def study_silhouette_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette width of every study row in the k-medoids partition at the chosen number of clusters."""
+    frame = study_frame(spark, root)
+    medoids = medoid_labels(frame, SWEEP)
+    k = choose_by_silhouette(mean_widths(frame, medoids)).first()["k"]
+    labels = medoids.where(F.col("k") == k).select("k", "row_no", "cluster")
+    rows = silhouette_rows(study_pairs(frame), labels, ["k"], "row_no")
+    return rows.select("row_no", F.col("k").cast("int").alias("k"), "cluster", F.col("neighbour").cast("int").alias("neighbour"),
+                       F.coalesce("width", F.lit(0.0)).alias("width"))
+
+
+def detector_quality_sweep(spark: SparkSession, root: str, ks: list[int] = SWEEP, components: int = 5) -> DataFrame:
+    """How well each number of clusters and components ranks the known frauds of the history: k, n, auc, best.
+
+    The label is never a feature.  k-means starts from the first k rows that
+    differ in their features; all settings share each scan of the rows.
+    """
+    features = [*FEATURES, "amount"]
+    rows = history(spark, root).select("row_no", *features, F.col("class").alias("label")).dropna(subset=[*features, "label"])
+    placed, model = fit_projection(rows, features, None, components)
+    dims = pc_names(components)
+    points = project(placed, model).persist()
+    try:
+        # two hashes stand for a row's features, so that few bytes are shuffled
+        same = points.groupBy(F.xxhash64(*features).alias("a"), F.xxhash64(F.lit(1), *features).alias("b"))
+        first = [r[0] for r in same.agg(F.min("row_no").alias("row_no")).orderBy("row_no").select("row_no").limit(max(ks)).collect()]
+        start = first_points(points.where(F.col("row_no").isin(first)), dims, "row_no", max(ks))
+        settings = {(k, n): start[:k, :n] for k in ks for n in range(1, components + 1) if len(start)}
+        _, centres = fit_models(points.select(*dims), settings, tol=1e-5)
+        quality = ranking_quality(points, "row_no", "label", dims, centres)
+    finally:
+        points.unpersist()
+    found = [(k, n, quality.get((k, n))) for k in ks for n in range(1, components + 1)]
+    most = max((auc for *_, auc in found if auc is not None), default=None)
+    best = next(((k, n) for k, n, auc in found if auc is not None and auc >= most - 1e-6), None)
+    return spark.createDataFrame([(k, n, auc, (k, n) == best) for k, n, auc in found], "k int, n int, auc double, best boolean")
+
+
 def silhouette_sampled(spark: SparkSession, root: str, per_cluster: int = 4000) -> DataFrame:
     """Estimated mean silhouette width of the whole z-scored history per fixed-centre cluster, and overall."""
     from farpoint.plans.scoring import history_fixed_scores

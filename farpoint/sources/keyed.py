@@ -1,12 +1,12 @@
 """The keyed result table: one row per key, replaced whole or merged by key.
 
-Rows live in immutable data folders, each partitioned by ``key_bucket``, a
-hash of the key.  A small manifest (one row per bucket naming the folder that
-holds it) says which folder is current for every bucket.  Writing a new
-manifest is the only publishing step, and it becomes visible by a single
-folder rename, so readers see either the old table or the new one, never a
-mix.  A merge therefore rewrites only the buckets its updates touch, and a
-replacement writes one new folder for every bucket.
+Rows live in immutable data folders, each partitioned by ``key_range``: whole
+ranges of 2^20 neighbouring keys unless set otherwise.  A small manifest (one
+row per range naming the folder that holds it) says which folder is current for
+every range.  Writing a new manifest is the only publishing step, and it becomes
+visible by a single folder rename, so readers see either the old table or the new
+one, never a mix.  A merge therefore rewrites only the ranges its updates touch,
+which for growing ids are the last ones, and the table gains ranges as it grows.
 
 Where the catalog offers ``MERGE INTO`` (a table format such as Delta or
 Iceberg), that statement does the same job; plain Parquet has no such command.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from farpoint.sources.files import exists as _exists
 from farpoint.sources.files import list_names as _list_names
 from farpoint.sources.files import rename as _rename
 
-BUCKET = "key_bucket"
+RANGE = "key_range"
 
 
 def latest_per_key(updates: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -42,14 +42,13 @@ def latest_per_key(updates: DataFrame, key: str, order: list[str]) -> DataFrame:
 class KeyedTable:
     """A Parquet table keyed by ``key`` under ``path``, with atomic publishing.
 
-    ``buckets`` fixes the table's layout for its whole life: size it so one
-    bucket is a few hundred megabytes at the expected table size (thousands of
-    buckets for a table of many terabytes).  Each write is shuffled into one
-    task per bucket and one file per bucket.
+    Keys are whole numbers.  ``range_bits`` fixes the table's layout for its whole
+    life: a range holds up to 2^range_bits rows, a few hundred megabytes by
+    default, and each write makes one file per range.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "id", buckets: int = 16):
-        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+    def __init__(self, spark: SparkSession, path: str, key: str = "id", range_bits: int = 20):
+        self.spark, self.path, self.key, self.range_bits = spark, path.rstrip("/"), key, range_bits
 
     # --- layout ---------------------------------------------------------------
     def _manifests(self) -> list[str]:
@@ -74,8 +73,9 @@ class KeyedTable:
         if _exists(self.spark, final) or not _rename(self.spark, tmp, final) or _exists(self.spark, f"{final}/{token}"):
             raise RuntimeError(f"could not publish {final}: another writer published first")
 
-    def bucket_of(self, col: str | None = None):
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+    def range_of(self) -> Column:
+        """The number of the key's range; a shift rounds down for negative keys too."""
+        return F.shiftright(F.col(self.key).cast("bigint"), self.range_bits)
 
     # --- reads ------------------------------------------------------------------
     def exists(self) -> bool:
@@ -84,11 +84,11 @@ class KeyedTable:
     def read(self, schema=None) -> DataFrame:
         """The current content; an empty frame of ``schema`` when nothing was published yet.
 
-        Each live data folder is scanned once, pruned to the buckets the
+        Each live data folder is scanned once, pruned to the ranges the
         manifest assigns to it.
         """
         man = self.current_manifest()
-        entries = [] if man is None else [(r[BUCKET], r["folder"]) for r in man.collect()]
+        entries = [] if man is None else [(r[RANGE], r["folder"]) for r in man.collect()]
         if not entries:
             if schema is None:
                 raise FileNotFoundError(f"no rows in a keyed table at {self.path}")
@@ -97,12 +97,12 @@ class KeyedTable:
 
     def _read_entries(self, entries: list[tuple[int, str]]) -> DataFrame:
         live: dict[str, list[int]] = {}
-        for bucket, folder in entries:
-            live.setdefault(folder, []).append(bucket)
+        for number, folder in entries:
+            live.setdefault(folder, []).append(number)
         out = None
-        for folder, buckets in sorted(live.items()):
+        for folder, ranges in sorted(live.items()):
             part = (self.spark.read.parquet(f"{self.path}/data/{folder}")
-                    .where(F.col(BUCKET).isin(sorted(buckets))).drop(BUCKET))
+                    .where(F.col(RANGE).isin(sorted(ranges))).drop(RANGE))
             out = part if out is None else out.unionByName(part)
         return out
 
@@ -110,7 +110,10 @@ class KeyedTable:
     def create(self) -> None:
         """Publish an empty table unless there is one; an existing one keeps its rows."""
         if not self.exists():
-            self._publish(self.spark.createDataFrame([], f"{BUCKET} int, folder string"), 0)
+            self._publish(self._entries([]), 0)
+
+    def _entries(self, entries: list[tuple[int, str]]) -> DataFrame:
+        return self.spark.createDataFrame(entries, f"{RANGE} bigint, folder string")
 
     def insert(self, rows: DataFrame, schema: T.StructType) -> None:
         """Store ``rows`` by key if they have exactly the columns and types of ``schema`` and no null key.
@@ -126,26 +129,26 @@ class KeyedTable:
             raise ValueError(f"{self.key} is null")
         self.upsert(rows.select(*schema.names).distinct())
 
-    def _write_folder(self, df: DataFrame) -> str:
-        name = f"w-{uuid.uuid4().hex}"
-        (df.withColumn(BUCKET, self.bucket_of()).repartition(self.buckets, BUCKET)
-         .write.partitionBy(BUCKET).parquet(f"{self.path}/data/{name}"))
-        return name
-
-    def replace(self, df: DataFrame) -> None:
-        """Discard every earlier row and publish ``df`` as the whole table.
+    def _write_folder(self, df: DataFrame) -> list[tuple[int, str]]:
+        """Write the rows by range and return the manifest entries of the ranges they have.
 
         A null or repeated key raises an error before anything is published.
         """
+        name = f"w-{uuid.uuid4().hex}"
+        folder = f"{self.path}/data/{name}"
+        df.withColumn(RANGE, self.range_of()).repartition(RANGE).write.partitionBy(RANGE).parquet(folder)
+        written = [n.split("=", 1)[1] for n in _list_names(self.spark, folder) if n.startswith(f"{RANGE}=")]
+        if written:
+            self._check_keys(folder)
+        return [(int(number), name) for number in written]
+
+    def replace(self, df: DataFrame) -> None:
+        """Discard every earlier row and publish ``df`` as the whole table."""
         after = len(self._manifests())
-        folder = self._write_folder(df)
-        self._check_keys(folder)
-        entries = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET),
-                                                         F.lit(folder).alias("folder"))
-        self._publish(entries, after)
+        self._publish(self._entries(self._write_folder(df)), after)
 
     def _check_keys(self, folder: str) -> None:
-        keys = self.spark.read.parquet(f"{self.path}/data/{folder}").groupBy(self.key).count()
+        keys = self.spark.read.parquet(folder).groupBy(self.key).count()
         bad = keys.where(F.col(self.key).isNull() | (F.col("count") > 1)).first()
         if bad is not None:
             raise ValueError(f"key {bad[self.key]!r} is null or occurs {bad['count']} times")
@@ -158,7 +161,7 @@ class KeyedTable:
         greater order tuple also beats the updates, so a late batch never
         overwrites a later message and replaying a batch changes nothing.
         ``columns`` (default: all update columns) are the ones stored.  Only
-        the buckets the updates touch are read, merged and rewritten.
+        the ranges the updates touch are read, merged and rewritten.
         """
         after = len(self._manifests())
         man = self.current_manifest()
@@ -169,17 +172,19 @@ class KeyedTable:
         if man is None:
             self.replace(updates)
             return
-        entries = [(r[BUCKET], r["folder"]) for r in man.collect()]
+        entries = {r[RANGE]: r["folder"] for r in man.collect()}
         if not entries:
             if not updates.isEmpty():
                 self.replace(updates)
             return
         cached = updates.persist()
-        touched = sorted(r[0] for r in cached.select(self.bucket_of().alias("b")).distinct().collect())
+        touched = {r[0] for r in cached.select(self.range_of()).distinct().collect()}
         if not touched:
             cached.unpersist()
             return
-        target = self._read_entries([e for e in entries if e[0] in set(touched)])
+        held = [(number, folder) for number, folder in entries.items() if number in touched]
+        # new ranges have no rows yet, but take the stored columns
+        target = self._read_entries(held or list(entries.items())[:1]).where(F.lit(bool(held)))
         updates = cached.select(*target.columns)
         if order and all(c in target.columns for c in order):
             hit = target.join(updates.select(self.key), self.key, "left_semi")
@@ -188,11 +193,11 @@ class KeyedTable:
         else:
             kept = target.join(updates.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(updates)
-        folder = self._write_folder(merged)
-        self._check_keys(folder)
-        new_entries = [(b, f) for b, f in entries if b not in set(touched)] + [(b, folder) for b in touched]
-        self._publish(self.spark.createDataFrame(new_entries, f"{BUCKET} int, folder string"), after)
-        cached.unpersist()
+        try:
+            entries.update(self._write_folder(merged))
+        finally:
+            cached.unpersist()
+        self._publish(self._entries(list(entries.items())), after)
 
     def register(self, view: str) -> DataFrame:
         """Register the current content for SQL under ``view`` and return it."""

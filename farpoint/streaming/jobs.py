@@ -24,19 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farpoint.operators.parsing import parse_lines
 from farpoint.operators.detector import centres_frame, fit_score, validate
+from farpoint.operators.parsing import valid_and_invalid
 from farpoint.operators.ranking import global_rank, score_order
+from farpoint.operators.saved_model import load_model, score_by_model
 from farpoint.schema import KEYED_COLUMNS, REPORT_COLUMNS, TX_COLUMNS
 from farpoint.sources.csv import write_csv_report
-from farpoint.sources.files import FolderPublisher
+from farpoint.sources.files import FolderPublisher, exists
 from farpoint.sources.keyed import KeyedTable
-from farpoint.sources.landing import land_messages
+from farpoint.sources.landing import body_as_line, land_messages, read_landing
 from farpoint.streaming.source import once_per_message
 
-# The record separator between archived bodies: the ASCII record separator, which
-# message bodies do not contain, so bodies holding line breaks survive exactly.
-RECORD_SEPARATOR = "\u001e"
 ENVELOPE = ["msg_partition", "msg_offset", "msg_ts"]
 ORDER = ["msg_ts", "msg_partition", "msg_offset"]
 
@@ -52,10 +50,9 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything the batch writers wrote under ``path`` (empty when nothing was written)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def subscribe(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -64,41 +61,33 @@ def subscribe(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None
                     .option("checkpointLocation", checkpoint), trigger).start(out)
 
 
-def land_hourly(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                record_separator: str = RECORD_SEPARATOR) -> StreamingQuery:
+def land_hourly(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Archive message bodies as text by topic, arrival day and arrival hour (UTC).
 
-    Deleted messages (null body) write nothing; the key is not archived.  The
+    Deleted messages (null body) write nothing; the key is not archived.  A body
+    is one line whatever it holds; ``read_landing`` restores it.  The
     default trigger for a running archive is every 5 seconds, which rolls a new
     file in each touched folder per trigger.
     """
-    landed = land_messages(once_per_message(stream)).select("topic", "day", "hour", F.col("body").alias("value"))
+    landed = land_messages(once_per_message(stream)).select(
+        "topic", "day", "hour", body_as_line(F.col("body")).alias("value"))
     writer = (landed.writeStream.format("text").partitionBy("topic", "day", "hour")
-              .option("lineSep", record_separator).option("checkpointLocation", checkpoint))
+              .option("lineSep", "\n").option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger or {"processingTime": "5 seconds"}).start(out)
 
 
-def read_text_landing(spark: SparkSession, root: str, record_separator: str = RECORD_SEPARATOR) -> DataFrame:
+def read_text_landing(spark: SparkSession, root: str) -> DataFrame:
     """The archived bodies with their folder: ``topic, day, hour, body``."""
-    df = (spark.read.schema("value string, topic string, day string, hour string")
-          .option("lineSep", record_separator).text(root))
-    return df.select("topic", "day", "hour", F.col("value").alias("body"))
-
-
-def _split(batch: DataFrame):
-    """(valid typed rows, quarantined values with reason) of one micro-batch, from a single parse."""
-    parsed = parse_lines(batch, "msg_value", ENVELOPE)
-    valid = parsed.where(F.col("reason").isNull()).select(*ENVELOPE, *TX_COLUMNS)
-    bad = parsed.where(F.col("reason").isNotNull()).select(*ENVELOPE, F.col("_line").alias("msg_value"), "reason")
-    return valid, bad
+    return read_landing(spark, root, "text").select("topic", "day", "hour", "body")
 
 
 def parse_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Typed transactions from each message's value (the key is ignored); invalid values are quarantined."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid, bad = _split(batch)
+        parsed, valid, bad = valid_and_invalid(batch, "msg_value", ENVELOPE)
         write_batch_partition(valid, f"{out}/valid", batch_id)
         write_batch_partition(bad, f"{out}/quarantine", batch_id)
+        parsed.unpersist()
     return _trigger(once_per_message(stream).writeStream.foreachBatch(write)
                     .option("checkpointLocation", checkpoint), trigger).start()
 
@@ -107,15 +96,31 @@ def upsert_stream(stream: DataFrame, table_path: str, checkpoint: str, trigger:
                   quarantine: str | None = None) -> StreamingQuery:
     """Keep the latest valid transaction per id (by message time, partition, offset) in a keyed table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid, bad = _split(batch)
+        parsed, valid, bad = valid_and_invalid(batch, "msg_value", ENVELOPE)
         if quarantine:
             write_batch_partition(bad, quarantine, batch_id)
         table = KeyedTable(batch.sparkSession, table_path)
         table.upsert(valid, order=ORDER, columns=[*TX_COLUMNS, *ORDER])
+        parsed.unpersist()
     return _trigger(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                     trigger).start()
 
 
+def score_by_saved_model(stream: DataFrame, model: str, features: list[str], n: int, out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Score every valid message by the model stored at ``model``, without fitting; invalid values are quarantined."""
+    fitted, _ = load_model(stream.sparkSession, model, features, n)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed, valid, bad = valid_and_invalid(batch, "msg_value", ENVELOPE)
+        scored = score_by_model(valid, fitted)
+        write_batch_partition(scored.select(*ENVELOPE, "id", "amount", "class", "cluster", "umbral"), f"{out}/scores", batch_id)
+        write_batch_partition(bad, f"{out}/quarantine", batch_id)
+        parsed.unpersist()
+
+    return _trigger(once_per_message(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger).start()
+
+
 @dataclass
 class ScoringPaths:
     table: str
@@ -131,6 +136,8 @@ def scoring_paths(root: str) -> ScoringPaths:
 
 SCORES_SCHEMA = ("msg_partition int, msg_offset bigint, msg_ts timestamp, id bigint, cluster int, "
                  "umbral double, batch_id bigint")
+MODEL_SCORES_SCHEMA = ("msg_partition int, msg_offset bigint, msg_ts timestamp, id bigint, amount double, class int, "
+                       "cluster int, umbral double, batch_id bigint")
 SCATTER_SCHEMA = ("msg_partition int, msg_offset bigint, id bigint, x double, y double, grp int, "
                   "batch_id bigint")
 
@@ -145,18 +152,17 @@ class ScoringStream:
     append the batch's points and centres to the scatter series.
     """
 
-    def __init__(self, spark: SparkSession, root: str, k: int = 4, n: int = 2, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, k: int = 4, n: int = 2, range_bits: int = 20):
         validate(k, n, len(TX_COLUMNS))
         self.spark, self.k, self.n = spark, k, n
         self.paths = scoring_paths(root)
-        self.table = KeyedTable(spark, self.paths.table, buckets=buckets)
+        self.table = KeyedTable(spark, self.paths.table, range_bits=range_bits)
         self.publisher = FolderPublisher(spark)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        valid, bad = _split(batch)
-        write_batch_partition(bad, self.paths.quarantine, batch_id)
-        valid = valid.persist()
+        parsed, valid, bad = valid_and_invalid(batch, "msg_value", ENVELOPE)
         try:
+            write_batch_partition(bad, self.paths.quarantine, batch_id)
             if valid.isEmpty():
                 return
             scored, model = fit_score(valid, TX_COLUMNS, "id", self.k, self.n)
@@ -174,7 +180,7 @@ class ScoringStream:
             write_batch_partition(pts.unionByName(cen), self.paths.scatter, batch_id)
             scored.unpersist()
         finally:
-            valid.unpersist()
+            parsed.unpersist()
 
     def refresh_reports(self, batch_id: int) -> None:
         """Rewrite the ranking and the known-fraud list from the whole table, each folder swapped whole."""

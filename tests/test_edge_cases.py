@@ -52,7 +52,7 @@ def test_centres_of_a_labelling_with_an_empty_cluster(spark):
 
 def test_keyed_table_refuses_bad_writes(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.StringType())])
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), buckets=3)
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), range_bits=1)
     keyed.create()
     keyed.create()
     assert keyed.read(schema).count() == 0
@@ -77,6 +77,35 @@ def test_served_reports_keep_blank_lines_and_plain_numbers(spark, tmp_path):
     assert float(found[0][4]) == 1.2345e-5 and found[2][4] is None
 
 
+def test_the_first_line_of_a_report_file_is_its_header_whatever_it_says(spark, tmp_path):
+    """Files large enough to be read in several parts, one with other names, and one with a repeated header."""
+    folder = tmp_path / "order"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("number,sum\n" + "".join(f"{i},1.5,0,1,2.5\n" for i in range(30000)))
+    (folder / "part-1.csv").write_text("id,amount,class,cluster,umbral\nid,amount,class,cluster,umbral\n")
+    (folder / "part-2.csv").write_text("id,amount,class,cluster,umbral\n")
+    create_report_tables(spark, "served_headers", {"order_batch": str(folder)}, str(tmp_path / "db"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        found = [r.id for r in served_reports(spark, "served_headers", ["order_batch"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(found, key=lambda i: -1 if i is None else i) == [None, *range(30000)]
+
+
+def test_keyed_table_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), range_bits=4)
+    keyed.replace(spark.range(-20, 60).withColumn("x", F.lit("old")))
+    before = {r["key_range"]: r["folder"] for r in keyed.current_manifest().collect()}
+    keyed.upsert(spark.createDataFrame([(-17, "new"), (33, "new"), (100, "new")], "id long, x string"))
+    after = {r["key_range"]: r["folder"] for r in keyed.current_manifest().collect()}
+    assert sorted(before) == [-2, -1, 0, 1, 2, 3] and set(after) - set(before) == {6}
+    assert {number for number in before if before[number] != after[number]} == {-2, 2}
+    assert {r.id for r in keyed.read().where("x = 'new'").collect()} == {-17, 33, 100}
+    assert keyed.read().count() == 81
+
+
 def test_latest_message_of_each_stored_id(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     found = reporting.attach_scores_latest(spark, root)

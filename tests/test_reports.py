@@ -58,7 +58,7 @@ def _table(spark, rows):
 
 
 def test_upsert_golden_and_idempotent(spark):
-    t = KeyedTable(spark, f"{run_dir(spark, 'test-keyed')}/t", buckets=4)
+    t = KeyedTable(spark, f"{run_dir(spark, 'test-keyed')}/t", range_bits=1)
     t.replace(_table(spark, [(1, "a", 0), (2, "b", 0)]))
     updates = _table(spark, [(2, "c", 1), (3, "d", 1)])
     t.upsert(updates)
@@ -71,7 +71,7 @@ def test_upsert_golden_and_idempotent(spark):
 
 
 def test_upsert_latest_wins_across_batches(spark):
-    t = KeyedTable(spark, f"{run_dir(spark, 'test-keyed')}/t", buckets=4)
+    t = KeyedTable(spark, f"{run_dir(spark, 'test-keyed')}/t", range_bits=1)
     t.upsert(_table(spark, [(1, "new", 5), (1, "old", 2)]), order=["ts"])
     t.upsert(_table(spark, [(1, "late", 3), (2, "x", 1)]), order=["ts"])
     assert sorted((r["id"], r["v"]) for r in t.read().collect()) == [(1, "new"), (2, "x")]

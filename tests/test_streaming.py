@@ -82,7 +82,7 @@ def test_scoring_stream_batches(spark):
     root = run_dir(spark, "test-scoring")
     cap = f"{root}/capture"
     write_capture(spark, cap, BATCHES)
-    job = jobs.ScoringStream(spark, f"{root}/out", k=4, n=2, buckets=4)
+    job = jobs.ScoringStream(spark, f"{root}/out", k=4, n=2, range_bits=1)
     run(job.start(read_messages(spark, source(cap)), f"{root}/ck", trigger={"availableNow": True}))
     scores = job.scores().collect()
     by_batch = {}
@@ -104,7 +104,7 @@ def test_one_row_batch_gets_null_scores(spark):
     root = run_dir(spark, "test-one-row")
     cap = f"{root}/capture"
     write_capture(spark, cap, [[msg(0, tx(9, 1.0), 0)]])
-    job = jobs.ScoringStream(spark, f"{root}/out", buckets=4)
+    job = jobs.ScoringStream(spark, f"{root}/out", range_bits=1)
     run(job.start(read_messages(spark, source(cap)), f"{root}/ck", trigger={"availableNow": True}))
     rows = job.scores().collect()
     assert len(rows) == 1 and rows[0]["cluster"] is None and rows[0]["umbral"] is None
