@@ -8,146 +8,142 @@ applies, for every k, the medoid/non-medoid exchange that lowers the cost
 most, while one lowers it by more than a relative ``tol``.  Ties go to the
 lowest key.
 
-Every step is one aggregation over the row pairs of the frame.  The change of
-cost for replacing medoid m by candidate c is split as in FastPAM1 (Schubert
-and Rousseeuw, 2019):
+Every step compares all pairs of rows once, in tiles: the frame, which is
+bounded, goes to every task, and each task takes a share of the rows as
+candidates.  No pair is stored or shuffled; a task returns its best candidates.
+The change of cost for replacing medoid m by candidate c is split as in FastPAM1
+(Schubert and Rousseeuw, 2019):
 
     delta(m, c) = sum_r a(r, c) + sum_{r: nearest(r) = m} (b(r, c) - a(r, c))
     a(r, c) = min(d(r, c), d1(r)) - d1(r),   b(r, c) = min(d(r, c), d2(r)) - d1(r)
 
 with d1 and d2 each row's distances to its nearest and second-nearest medoid,
-so one pass grouped by (k, candidate, nearest medoid) prices every exchange.
-Only the best exchange per k reaches the driver.
+so one tile prices every exchange of its candidates for every k.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from farpoint.operators.nearest import centre_table, nearest_centres
-from farpoint.operators.pairs import pair_distances
-from farpoint.operators.stats import BROADCAST_ROWS
-
-
-def directed_pairs(frame: DataFrame, key: str, cols: list[str], block_rows: int = 512) -> DataFrame:
-    """``(r, c, d)`` for every ordered pair of rows, each row with itself included (d = 0)."""
-    pairs = pair_distances(frame, key, cols, ordered=True, block_rows=block_rows)
-    self_pairs = frame.select(F.col(key).alias("a_key"), F.col(key).alias("b_key"), F.lit(0.0).alias("dist"))
-    return pairs.unionByName(self_pairs).select(F.col("a_key").alias("r"), F.col("b_key").alias("c"),
-                                                F.col("dist").alias("d"))
-
-
-def _lowest_tied(scored: DataFrame, value: str, least: bool, tol: float) -> DataFrame:
-    """The lowest ``c`` among all whose ``value`` is within ``tol * scale`` of the best; no row without candidates."""
-    best = scored.agg((F.min if least else F.max)(value).alias("_best"), F.max("scale").alias("_scale"))
-    near = F.abs(F.col(value) - F.col("_best")) <= tol * F.greatest(F.col("_scale"), F.lit(1.0))
-    return scored.join(F.broadcast(best), near).agg(F.min("c").alias("c")).where("c is not null")
-
-
-def _with_coords(best: DataFrame, frame: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Attach the candidate's coordinates, so the step that picks a medoid also returns where it is.
-
-    Only the few best candidates are looked up, against the bounded frame.
-    """
-    coords = frame.select(F.col(key).alias("c"), F.array(*[F.col(c) for c in cols]).alias("_xyz"))
-    return F.broadcast(best).join(coords, "c")
-
-
-def _model(spark, medoids: dict[int, list], coords: dict) -> DataFrame:
-    """One row per k: its medoid coordinates as ``_cen``, in the order of its medoid list."""
-    return centre_table(spark, ["k"], {"k": "int"}, {(k,): [coords[m] for m in ms] for k, ms in medoids.items()})
-
-
-def _keys(spark, medoids: dict[int, list]) -> DataFrame:
-    """One row per k: its medoid keys as ``_ms``."""
-    return F.broadcast(spark.createDataFrame([(k, [int(m) for m in ms]) for k, ms in medoids.items()],
-                                             "k int, _ms array<bigint>"))
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-def _state(frame: DataFrame, key: str, cols: list[str], ks: list[int], model: DataFrame) -> DataFrame:
-    """Per (k, row): nearest medoid index ``near``, its distance ``d1`` and the second nearest ``d2``.
+from farpoint.operators.tiles import Frame, bounded_frame, tiles
+from farpoint.session import shared_dir, ship_package
 
-    Distances use the same expression as the pair distances, so they agree
-    exactly.  The result has one row per row and k of a bounded frame.
-    """
-    rows = frame.select(key, *cols).withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    near = nearest_centres(rows, ["k"], key, cols, model, root=True, second=True)
-    return near.select("k", F.col(key).alias("r"), F.col("cluster").alias("near"), F.col("dist").alias("d1"),
-                       F.col("dist2nd").alias("d2"))
+#: Best candidates of a tile: model, candidate's place, the medoid's number that it replaces, change of cost.
+PICKS = "model int, place long, slot int, delta double"
 
 
-def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float = 1e-9,
-        block_rows: int = 512) -> tuple[DataFrame, dict[int, list]]:
+def pam(frame: DataFrame, key: str, cols: list[str], ks: list[int], tol: float = 1e-9) -> tuple[DataFrame, dict[int, list]]:
     """Medoids for every k in ``ks`` and the labels: ``k, <key>, cluster, dist, is_medoid``.
 
     Medoids are numbered 0..k-1 in key order; each row's cluster is its
     nearest medoid, ties to the lowest number.
     """
-    spark = frame.sparkSession
-    frame = frame.select(key, *cols).persist()
-    pairs = directed_pairs(frame, key, cols, block_rows).persist()
+    shared_dir(frame.sparkSession)
+    ship_package(frame.sparkSession)
+    held = bounded_frame(frame, key, cols)
     try:
-        n = frame.count()
-        kmax = min(max(ks), n)
-        # BUILD: the first medoid has the least total distance, each next one the largest gain.
-        totals = pairs.groupBy("c").agg(F.sum("d").alias("total"))
-        least = totals.agg(F.min("total")).first()[0]
-        first = _with_coords(_lowest_tied(totals.withColumn("scale", F.lit(least)), "total", True, tol), frame, key, cols).first()
-        order, coords = [first["c"]], {first["c"]: list(first["_xyz"])}
-        while len(order) < kmax:
-            cur = _state(frame, key, cols, [0], _model(spark, {0: order}, coords)).select(
-                "r", F.col("d1").alias("dcur"), F.lit(0).alias("k"))
-            cur = F.broadcast(cur) if n <= BROADCAST_ROWS else cur
-            gains = (pairs.join(cur, "r").join(_keys(spark, {0: order}), "k")
-                     .where(~F.array_contains(F.col("_ms"), F.col("c")))
-                     .groupBy("c").agg(F.sum(F.greatest(F.lit(0.0), F.col("dcur") - F.col("d"))).alias("gain"),
-                                       F.sum("dcur").alias("scale")))
-            pick = _with_coords(_lowest_tied(gains, "gain", False, tol), frame, key, cols).first()
-            if pick is None:
-                break
-            order.append(pick["c"])
-            coords[pick["c"]] = list(pick["_xyz"])
-        medoids = {k: list(order[:min(k, len(order))]) for k in ks}
-        # SWAP, every k in the same passes.
-        active = {k for k in ks if len(medoids[k]) < n}
+        order = _build(held, min(max(ks), len(held.keys)), tol)
+        medoids = {k: order[:k] for k in ks}
+        active = [k for k in ks if len(medoids[k]) < len(held.keys)]
         while active:
-            slots = max(len(medoids[k]) for k in ks)
-            model = _model(spark, {k: medoids[k] for k in active}, coords)
-            state = _state(frame, key, cols, ks, model)
-            st = F.broadcast(state) if n * len(ks) <= BROADCAST_ROWS else state
-            a = F.least(F.col("d"), F.col("d1")) - F.col("d1")
-            b = F.least(F.col("d"), F.col("d2")) - F.col("d1")
-            aggs = [F.sum(a).alias("A"), F.sum(F.when(F.col("r") == F.col("c"), F.col("d1"))).alias("own")]
-            aggs += [F.sum(F.when(F.col("near") == j, b - a).otherwise(F.lit(0.0))).alias(f"S{j}") for j in range(slots)]
-            per_c = pairs.join(st, "r").groupBy("k", "c").agg(*aggs).join(_keys(spark, {k: medoids[k] for k in active}), "k").persist()
-            ms = F.col("_ms")
-            options = [F.when(F.size(ms) > j, F.struct((F.col("A") + F.col(f"S{j}")).alias("delta"),
-                                                        F.element_at(ms, j + 1).alias("m_key"), F.lit(j).alias("m")))
-                       for j in range(slots)]
-            best_m = options[0] if slots == 1 else F.least(*options)
-            cand = (per_c.where(~F.array_contains(ms, F.col("c")))
-                    .select("k", "c", best_m.alias("_b"))
-                    .select("k", "c", "_b.delta", "_b.m_key", "_b.m"))
-            low = cand.groupBy("k").agg(F.min("delta").alias("low")).join(per_c.groupBy("k").agg(F.sum("own").alias("cost")), "k")
-            best = (cand.join(F.broadcast(low), "k").where(F.col("delta") <= F.col("low") + tol * F.abs(F.col("cost")))
-                    .groupBy("k", "low", "cost").agg(F.min(F.struct("c", "m_key", "m")).alias("_b")).select("k", "low", "cost", "_b.c", "_b.m"))
-            found = {r["k"]: r for r in _with_coords(best, frame, key, cols).collect()}
-            per_c.unpersist()
-            for k in list(active):
-                pick = found.get(k)
-                if pick is None or pick["low"] >= -tol * abs(pick["cost"]):
-                    active.discard(k)
-                    continue
-                coords[pick["c"]] = list(pick["_xyz"])
-                medoids[k] = [pick["c"] if i == pick["m"] else m for i, m in enumerate(medoids[k])]
-        final = {k: sorted(ms) for k, ms in medoids.items()}
-        slots = max(len(ms) for ms in final.values())
-        state = _state(frame, key, cols, ks, _model(spark, final, coords)).join(_keys(spark, final), "k")
-        labels = state.select(
-            F.col("k").cast("int").alias("k"), F.col("r").alias(key), F.col("near").cast("int").alias("cluster"),
-            F.col("d1").alias("dist"), F.array_contains(F.col("_ms"), F.col("r")).alias("is_medoid"))
-        return labels.checkpoint(eager=True), final
+            moves = _swaps(held, [medoids[k] for k in active], tol)
+            for k, move in zip(list(active), moves, strict=True):
+                if move is None:
+                    active.remove(k)
+                else:
+                    place, slot = move
+                    medoids[k] = [place if i == slot else m for i, m in enumerate(medoids[k])]
+        # places follow the keys, so sorted places number the medoids in key order
+        final = {k: sorted(places) for k, places in medoids.items()}
+        return _labels(held, key, final).checkpoint(eager=True), {k: [held.keys[m].item() for m in places] for k, places in final.items()}
     finally:
-        pairs.unpersist()
-        frame.unpersist()
+        held.close()
+
+
+def _priced(held: Frame, price: Callable[[np.ndarray, np.ndarray], Iterator[tuple[int, int, int, float]]]) -> list[tuple]:
+    """What ``price`` picks from every tile of distances and its candidates' places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, distances, _ in tiles(held, batches):
+            if picks := list(price(places, distances)):
+                columns = list(zip(*picks, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int32(), pa.float64()), strict=True)], ["model", "place", "slot", "delta"])
+
+    return [tuple(r) for r in held.rows.mapInArrow(run, PICKS).collect()]
+
+
+def _build(held: Frame, count: int, tol: float) -> list[int]:
+    """Places of the first ``count`` medoids."""
+    order: list[int] = []
+    nearest = None
+    while len(order) < count:
+        scale = 0.0 if nearest is None else float(nearest.sum())
+
+        def price(places: np.ndarray, distances: np.ndarray, nearest=nearest, scale=scale, chosen=tuple(order)):
+            change = distances.sum(axis=1) if nearest is None else np.minimum(distances - nearest, 0).sum(axis=1)
+            change[np.isin(places, chosen)] = np.inf
+            least = change.min()
+            for i in np.flatnonzero(change <= least + tol * max(scale, abs(least), 1.0)):
+                if np.isfinite(change[i]):
+                    yield 0, places[i], 0, change[i]
+
+        picks = _priced(held, price)
+        least = min(p[3] for p in picks)
+        place = min(p[1] for p in picks if p[3] <= least + tol * max(scale, abs(least), 1.0))
+        order.append(place)
+        reach = held.distances(held.points[[place]])[0]
+        nearest = reach if nearest is None else np.minimum(nearest, reach)
+    return order
+
+
+def _swaps(held: Frame, models: list[list[int]], tol: float) -> list[tuple[int, int] | None]:
+    """For each model the best exchange, as the new medoid's place and the number of the one it replaces; None if none helps."""
+    states = []
+    for medoids in models:
+        reach = held.distances(held.points[medoids])
+        near = reach.argmin(axis=0)
+        two = np.sort(reach, axis=0)[:2]
+        second = two[1] if len(medoids) > 1 else np.full(len(near), np.inf)
+        states.append((near, two[0], second, np.array(medoids), float(two[0].sum())))
+    shared = held.rows.sparkSession.sparkContext.broadcast(states)
+
+    def price(places: np.ndarray, distances: np.ndarray):
+        for model, (near, first, second, medoids, cost) in enumerate(shared.value):
+            kept = np.minimum(distances, first) - first
+            member = (near[:, None] == np.arange(len(medoids))).astype(float)
+            delta = kept.sum(axis=1)[:, None] + (np.minimum(distances, second) - first - kept) @ member
+            delta[np.isin(places, medoids)] = np.inf
+            row, slot = np.nonzero(delta <= min(delta.min(), 0) + tol * cost)
+            yield from zip([model] * len(row), places[row], slot, delta[row, slot], strict=True)
+
+    picks: list[list[tuple]] = [[] for _ in models]
+    for model, place, slot, delta in _priced(held, price):
+        picks[model].append((place, models[model][slot], slot, delta))
+    shared.unpersist()
+    found: list[tuple[int, int] | None] = []
+    for (*_, cost), options in zip(states, picks, strict=True):
+        least = min((o[3] for o in options), default=0.0)
+        if least >= -tol * cost:
+            found.append(None)
+        else:
+            place, _, slot, _ = min(o for o in options if o[3] <= least + tol * cost)
+            found.append((place, slot))
+    return found
+
+
+def _labels(held: Frame, key: str, medoids: dict[int, list[int]]) -> DataFrame:
+    """Each row's nearest medoid for every k."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, distances, keys in tiles(held, batches):
+            for k, chosen in medoids.items():
+                reach = distances[:, chosen]
+                cluster = reach.argmin(axis=1).astype(np.int32)
+                columns = [np.full(len(places), k, np.int32), keys, cluster, reach.min(axis=1), np.isin(places, chosen)]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["k", key, "cluster", "dist", "is_medoid"])
+
+    return held.rows.mapInArrow(run, f"k int, `{key}` {held.rows.schema[key].dataType.simpleString()}, cluster int, dist double, is_medoid boolean")

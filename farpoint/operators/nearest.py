@@ -1,19 +1,10 @@
-"""Nearest centres of many models at once, as explode and aggregate.
-
-Each row meets the centres of its model (one ``array<array<double>>`` per
-model, in a small broadcast table): the array is exploded, one small distance
-expression is evaluated per (row, centre), and an aggregation per row keeps
-the nearest (and, on request, the second nearest).  Work grows with rows times
-centres, the generated code stays the same size for any number of centres, and
-per-step centres travel as data rather than as literals in the plan.
-"""
+"""The centres of many models as one small table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.distance import squared_sql
 from farpoint.operators.stats import BROADCAST_ROWS
 
 
@@ -23,31 +14,3 @@ def centre_table(spark, by: list[str], types: dict[str, str], centres: dict[tupl
     schema = ", ".join([f"{c} {types[c]}" for c in by] + [f"{name} array<array<double>>"])
     df = spark.createDataFrame(rows, schema)
     return F.broadcast(df) if len(rows) <= BROADCAST_ROWS else df
-
-
-def nearest_centres(rows: DataFrame, by: list[str], key: str, dims: list[str], centres: DataFrame,
-                    name: str = "_cen", root: bool = False, second: bool = False) -> DataFrame:
-    """Per (model, row): ``cluster`` (nearest centre, ties to the lowest index) and ``dist``.
-
-    ``root=False`` gives the squared distance, ``root=True`` the distance.  With
-    ``second=True`` also ``dist2nd``, the distance to the second nearest centre
-    (the nearest one's distance when the model has a single centre).
-    """
-    xs = [f"_x{i}" for i in range(len(dims))]
-    cs = [f"_c{i}" for i in range(len(dims))]
-    base = rows.select(*by, key, *[F.col(d).alias(x) for d, x in zip(dims, xs)])
-    exploded = (base.join(centres, by)
-                .select(*by, key, *xs, F.posexplode(name).alias("_j", "_cv"))
-                .select(*by, key, "_j", *xs, *[F.col("_cv")[i].alias(c) for i, c in enumerate(cs)]))
-    sq = squared_sql(tuple(xs), tuple(cs))
-    dist = F.expr(f"sqrt({sq})" if root else sq)
-    cand = exploded.select(*by, key, F.struct(dist.alias("d"), F.col("_j").alias("j")).alias("_s"))
-    aggs = [F.min("_s").alias("_b")]
-    if second:
-        aggs.append(F.array_sort(F.collect_list("_s")).alias("_all"))
-    out = cand.groupBy(*by, key).agg(*aggs)
-    cols = [*by, key, F.col("_b.j").cast("int").alias("cluster"), F.col("_b.d").alias("dist")]
-    if second:
-        cols.append(F.when(F.size("_all") >= 2, F.element_at("_all", 2).getField("d")).otherwise(F.col("_b.d"))
-                    .alias("dist2nd"))
-    return out.select(*cols)

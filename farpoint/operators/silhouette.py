@@ -7,6 +7,8 @@ has one row or max(a, b) = 0, null when there is no other cluster.
 
 ``silhouette_rows`` is exact: it aggregates the ordered pairs of rows (per
 model key, so several labellings or batches are scored in one pass).
+``frame_silhouettes`` gives the same widths for a bounded frame, whose pairs
+are compared inside the tasks.
 ``sampled_silhouette`` estimates the per-cluster mean width of a table too
 large for all pairs: each row is compared with a bounded reference sample of
 every cluster (the whole cluster when it is smaller than the sample), so the
@@ -15,12 +17,16 @@ work per row is bounded and the result is exact for small clusters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from farpoint.operators.tiles import bounded_frame, tiles
 from farpoint.session import ship_package
 
 
@@ -54,6 +60,48 @@ def silhouette_rows(pairs: DataFrame, labels: DataFrame, by: list[str], key: str
                       F.col("_nb.cc").alias("neighbour"), width.alias("width"))
 
 
+def frame_silhouettes(frame: DataFrame, key: str, cols: list[str], labels: DataFrame) -> DataFrame:
+    """Exact widths of a bounded frame's rows under several labellings: ``k, key, cluster, neighbour, width``.
+
+    ``labels`` has one row per ``k`` and ``key``, with clusters numbered from 0.
+    Each task compares its rows with the whole frame once for all labellings.
+    """
+    spark = frame.sparkSession
+    ship_package(spark)
+    held = bounded_frame(frame, key, cols)
+    wide = labels.select("k", key, "cluster").toPandas().pivot(index=key, columns="k", values="cluster").loc[held.keys]
+    shared = spark.sparkContext.broadcast([(int(k), wide[k].to_numpy(int)) for k in wide])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, distances, keys in tiles(held, batches):
+            for k, clusters in shared.value:
+                own, neighbour, width = _exact_widths(places, distances, clusters)
+                columns = [np.full(len(places), k, np.int32), keys, own.astype(np.int32), neighbour, width]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["k", key, "cluster", "neighbour", "width"])
+
+    kind = held.rows.schema[key].dataType.simpleString()
+    try:
+        return held.rows.mapInArrow(run, f"k int, `{key}` {kind}, cluster int, neighbour int, width double").checkpoint(eager=True)
+    finally:
+        held.close()
+
+
+def _exact_widths(places: np.ndarray, distances: np.ndarray, clusters: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Own cluster, neighbour and width of the rows at ``places``; the latter are null if there is one cluster only."""
+    sizes = np.bincount(clusters)
+    own, row = clusters[places], np.arange(len(places))
+    sums = distances @ (clusters[:, None] == np.arange(len(sizes))).astype(float)
+    alone = sizes[own] == 1
+    a = sums[row, own] / np.maximum(sizes[own] - 1, 1)
+    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), np.inf)
+    means[row, own] = np.inf
+    b = means.min(axis=1)
+    most = np.maximum(a, b)
+    none = ~np.isfinite(b)
+    width = np.where(alone | (most == 0) | none, 0.0, (np.where(none, 0, b) - a) / np.where((most == 0) | none, 1.0, most))
+    return own, pa.array(means.argmin(axis=1).astype(np.int32), mask=none), pa.array(width, mask=none)
+
+
 def reference_sample(df: DataFrame, key: str, cluster: str, per_cluster: int, seed: int = 17) -> DataFrame:
     """Up to ``per_cluster`` rows of every cluster, chosen by a hash of the key.
 

@@ -21,7 +21,7 @@ from farpoint.operators.kmeans import first_points, fit_models, label_models
 from farpoint.operators.medoids import pam
 from farpoint.operators.pairs import pair_distances
 from farpoint.operators.quality import ranking_quality
-from farpoint.operators.silhouette import sampled_silhouette, silhouette_rows
+from farpoint.operators.silhouette import frame_silhouettes, sampled_silhouette, silhouette_rows
 from farpoint.operators.stats import dot
 from farpoint.schema import FEATURES
 from farpoint.session import run_dir, shared_dir, table
@@ -144,20 +144,10 @@ def kmedoids(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     return medoid_labels(study_frame(spark, root), [k]).select("row_no", "cluster", "dist", "is_medoid")
 
 
-def study_pairs(frame: DataFrame) -> DataFrame:
-    """Ordered pairs of distinct study rows, ``r, c, d``, kept for reuse across labellings."""
-    pairs = pair_distances(frame, "row_no", FEATURES, ordered=True)
-    return pairs.select(F.col("a_key").alias("r"), F.col("b_key").alias("c"), F.col("dist").alias("d"))
-
-
 def mean_widths(frame: DataFrame, labels: DataFrame) -> DataFrame:
     """Mean silhouette width per k of ``labels`` (``k, row_no, cluster``) over the frame."""
-    pairs = study_pairs(frame).persist()
-    try:
-        rows = silhouette_rows(pairs, labels.select("k", "row_no", "cluster"), ["k"], "row_no")
-        return rows.groupBy("k").agg(F.avg(F.coalesce("width", F.lit(0.0))).alias("avg_width")).checkpoint(eager=True)
-    finally:
-        pairs.unpersist()
+    rows = frame_silhouettes(frame, "row_no", FEATURES, labels)
+    return rows.groupBy("k").agg(F.avg(F.coalesce("width", F.lit(0.0))).alias("avg_width"))
 
 
 def silhouette_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -337,11 +327,9 @@ def study_silhouette_widths(spark: SparkSession, root: str) -> DataFrame:
     """Silhouette width of every study row in the k-medoids partition at the chosen number of clusters."""
     frame = study_frame(spark, root)
     medoids = medoid_labels(frame, SWEEP)
-    k = choose_by_silhouette(mean_widths(frame, medoids)).first()["k"]
-    labels = medoids.where(F.col("k") == k).select("k", "row_no", "cluster")
-    rows = silhouette_rows(study_pairs(frame), labels, ["k"], "row_no")
-    return rows.select("row_no", F.col("k").cast("int").alias("k"), "cluster", F.col("neighbour").cast("int").alias("neighbour"),
-                       F.coalesce("width", F.lit(0.0)).alias("width"))
+    widths = frame_silhouettes(frame, "row_no", FEATURES, medoids)
+    k = choose_by_silhouette(widths.groupBy("k").agg(F.avg("width").alias("avg_width"))).first()["k"]
+    return widths.where(F.col("k") == k).select("row_no", "k", "cluster", "neighbour", "width")
 
 
 def detector_quality_sweep(spark: SparkSession, root: str, ks: list[int] = SWEEP, components: int = 5) -> DataFrame:
