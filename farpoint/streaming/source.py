@@ -8,14 +8,20 @@ Either way the jobs see the columns of ``farpoint.schema.MESSAGE_SCHEMA``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farpoint.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from farpoint.session import ship_package
 
-MESSAGE_KEY = ["msg_topic", "msg_partition", "msg_offset"]
+#: Offsets of a partition whose state is one row: 2^16.
+BLOCK_BITS = 16
 
 
 @dataclass
@@ -78,11 +84,38 @@ def capture_of_table(root: str, name: str = "topic_messages", topics: list[str]
                        max_per_trigger=max_files, options={"basePath": base})
 
 
-def once_per_message(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Drop re-deliveries: each (topic, partition, offset) once, across all micro-batches.
+def once_per_message(stream: DataFrame) -> DataFrame:
+    """Drop re-deliveries: each (topic, partition, offset) once, across all micro-batches, however late it comes again.
 
-    The seen keys live in the checkpointed state store, so a restart neither
-    repeats nor loses messages.  State grows with the number of distinct
-    messages; configure the RocksDB state store provider for large topics.
+    The checkpointed state holds the spans of offsets seen, not the offsets.
+    Messages fill a partition without gaps, so a block of 65,536 offsets ends up
+    as one span, and a restart neither repeats nor loses messages.
     """
-    return stream.dropDuplicates(key or MESSAGE_KEY)
+    ship_package(stream.sparkSession)
+    # as a number, the time passes through the tasks unchanged in any time zone
+    numbered = stream.select(*[F.unix_micros(c).alias(c) if c == "msg_ts" else F.col(c) for c in MESSAGE_COLUMNS])
+    blocks = numbered.withColumn("block", F.shiftright("msg_offset", BLOCK_BITS)).groupBy("msg_topic", "msg_partition", "block")
+    once = blocks.applyInPandasWithState(_first_deliveries, numbered.schema, "seen array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    return once.withColumn("msg_ts", F.timestamp_micros("msg_ts"))
+
+
+def _first_deliveries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The messages of a block of offsets that were not seen yet."""
+    seen = np.array(state.get[0] if state.exists else [], np.int64)
+    for frame in frames:
+        offsets = frame["msg_offset"].to_numpy()
+        new = ~within(seen, offsets) & ~frame["msg_offset"].duplicated().to_numpy()
+        seen = with_offsets(seen, offsets[new])
+        yield frame.loc[new, MESSAGE_COLUMNS]
+    state.update((seen.tolist(),))
+
+
+def within(seen: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which offsets lie in the spans, given as one rising list of starts and ends (the end is outside)."""
+    return np.searchsorted(seen, offsets, "right") % 2 == 1
+
+
+def with_offsets(seen: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The spans with further distinct offsets; where one span ends and the next starts, both marks go."""
+    marks, times = np.unique(np.concatenate([seen, offsets, offsets + 1]), return_counts=True)
+    return marks[times == 1]

@@ -6,13 +6,13 @@ import datetime as dt
 import os
 import time
 
-import pytest
+import numpy as np
 
 from farpoint.schema import MESSAGE_SCHEMA
 from farpoint.session import run_dir
 from farpoint.sources.keyed import KeyedTable
 from farpoint.streaming import jobs
-from farpoint.streaming.source import TopicSource, read_messages
+from farpoint.streaming.source import TopicSource, read_messages, with_offsets, within
 
 BASE = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -112,6 +112,31 @@ def test_one_row_batch_gets_null_scores(spark):
     assert len(scatter) == 1 and scatter[0]["grp"] is None
 
 
+def test_spans_of_offsets():
+    rng = np.random.default_rng(2)
+    seen, held = np.zeros(0, np.int64), set()
+    for _ in range(40):
+        offsets = np.unique(rng.integers(0, 200, 12))
+        assert within(seen, offsets).tolist() == [o in held for o in offsets.tolist()]
+        seen = with_offsets(seen, offsets[~within(seen, offsets)])
+        held |= set(offsets.tolist())
+        assert [o for a, b in zip(seen[::2], seen[1::2], strict=True) for o in range(a, b)] == sorted(held)
+        assert (np.diff(seen) > 0).all()
+
+
+def test_state_stays_flat_with_late_and_repeated_messages(spark):
+    root = run_dir(spark, "test-flat-state")
+    cap = f"{root}/capture"
+    late = [o for o in range(0, 900, 7)]
+    parts = [[o for o in range(900) if o % 7], late + late, list(range(900, 1800)) + late, list(range(1800))]
+    write_capture(spark, cap, [[msg(o, f"v{o}", 1, partition=p) for o in part for p in (0, 1)] for part in parts])
+    query = jobs.subscribe(read_messages(spark, source(cap)), f"{root}/out", f"{root}/ck", trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    found = spark.read.parquet(f"{root}/out").select("msg_partition", "msg_offset", "msg_value").collect()
+    assert sorted(map(tuple, found)) == [(p, o, f"v{o}") for p in (0, 1) for o in range(1800)]
+
+
 def test_subscribe_delivers_each_message_once(spark):
     root = run_dir(spark, "test-subscribe")
     cap = f"{root}/capture"
