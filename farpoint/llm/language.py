@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,6 @@ from farpoint.llm import texts as tx
 
 BUCKETS = 1 << 16
 ORDERS = 3
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: Relative frequencies are small; this brings weighted features near one.
 SCALE = 100.0
@@ -77,8 +75,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per
     """Train on the rows of ``docs`` with a language.
 
     Document frequencies cover all these rows.  The classifier is fitted to at
-    most about ``per_language`` whole texts of each language, chosen by a hash of
-    their content; a fifth of them sets the temperature.
+    most about ``per_language`` different whole texts of each language, chosen by a
+    hash of their content; a fifth of them sets the temperature.
     """
     rows = docs.select(docs[text].cast("string").alias("text"), docs[lang].cast("string").alias("lang")).where("text is not null and lang is not null")
     found = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -89,7 +87,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per
     idf = np.log((1 + total) / (1 + frequency)) + 1
     idf[0] = 0
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / found[name]))])
-    chosen = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def start():
         def work(texts: pa.LargeStringArray) -> list[pa.Array]:
@@ -176,7 +174,7 @@ def predict_language(docs: DataFrame, keep: list[str], model: LanguageModel, tex
         def work(texts: pa.LargeStringArray) -> list[pa.Array]:
             held = texts.to_pylist()
             chances = model.probabilities(Grams(held))
-            known = [LETTER.search(t) is not None for t in held]
+            known = [any(map(str.isalpha, t)) for t in held]
             names = [model.languages[i] if k else UNKNOWN for i, k in zip(chances.argmax(1).tolist(), known, strict=True)]
             return [pa.array(names, pa.string()), pa.array(chances.max(1) * known, pa.float64())]
 

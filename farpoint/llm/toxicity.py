@@ -14,6 +14,9 @@ from farpoint.llm import texts as tx
 
 BITS = 18
 PREFIXES = (4, 5, 6)
+FOLDS = 3
+#: A toxic text that is missed counts as much as this many false alarms.
+MISS_COST = 3.0
 
 
 @dataclass
@@ -49,7 +52,7 @@ def learn_toxicity(
     ``docs`` and ``labels`` hold only rows to learn from.  The model is fitted to
     at most about ``positives`` confirmed toxic texts and ``unlabelled`` texts of
     any kind; the class prior is the toxic share of all labels; about ``checked``
-    labelled texts then scale the scores to probabilities.  Texts are chosen by a
+    labelled texts then set the scale of the scores.  Texts are chosen by a
     hash of their id and read whole.  Without a toxic example every score is 0.
     """
     known = labels.select(labels[doc_id].alias("id"), labels[toxic].alias("toxic")).where("toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
@@ -61,8 +64,7 @@ def learn_toxicity(
     def part(salt: int, size: int, of: int):
         return F.pmod(F.xxhash64(F.lit(seed + salt), "id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, size / of))
 
-    # a third of the labelled texts at most are kept from fitting
-    scale = F.col("toxic").isNotNull() & part(0, min(checked, n_known // 3), n_known)
+    scale = F.col("toxic").isNotNull() & part(0, checked, n_known)
     chosen = ids.select("id", "toxic", scale.alias("scale"), ((F.col("toxic") == 1) & part(1, positives, n_toxic)).alias("confirmed"), part(2, unlabelled, n).alias("any")).where("scale or confirmed or any")
     sample = docs.select(docs[doc_id].alias("id"), docs[text].alias("text")).join(F.broadcast(chosen), "id")
 
@@ -76,37 +78,52 @@ def learn_toxicity(
     rows = tx.annotate(sample, "text", ["id", "toxic", "scale", "confirmed", "any"], start, [T.StructField("buckets", T.BinaryType())]).collect()
     rows.sort(key=lambda r: (r.id, bytes(r.buckets)))
     held = [np.frombuffer(r.buckets, np.int32) for r in rows]
-    fit = [i for i, r in enumerate(rows) if not r.scale]
-    confirmed, anything = [i for i in fit if rows[i].confirmed], [i for i in fit if rows[i].any]
-    if not confirmed or not anything:
-        return ToxicityModel(np.zeros(1 << BITS), -30.0)
-    model = fit_positive_unlabelled([held[i] for i in confirmed], [held[i] for i in anything], n_toxic / n_known, seed)
     test = [i for i, r in enumerate(rows) if r.scale]
-    sums = np.array([model.weights[held[i]].sum() for i in test]) + model.bias
+    prior = n_toxic / n_known
+
+    def fitted(left_out: set[int], seed: int) -> ToxicityModel:
+        use = [i for i in range(len(rows)) if i not in left_out]
+        return fit_positive_unlabelled([held[i] for i in use if rows[i].confirmed], [held[i] for i in use if rows[i].any], prior, seed)
+
+    # texts that set the scale are scored by a model that was fitted without them
+    sums = np.zeros(len(test))
+    for fold in range(FOLDS):
+        model = fitted(set(test[fold::FOLDS]), seed + fold)
+        sums[fold::FOLDS] = [model.weights[held[i]].sum() + model.bias for i in test[fold::FOLDS]]
+    model = fitted(set(), seed + FOLDS)
     model.slope, model.shift = scaled(sums, np.array([float(rows[i].toxic == 1) for i in test]))
     return model
 
 
-def fit_positive_unlabelled(confirmed: list[np.ndarray], anything: list[np.ndarray], prior: float, seed: int = 5, least_documents: int = 5) -> ToxicityModel:
-    """Fit on buckets that occur in enough texts, then again on those that speak for toxicity."""
-    rng = np.random.default_rng(seed)
-    size = 1 << BITS
-    frequency = np.bincount(np.concatenate([*confirmed, *anything]), minlength=size)
-    use = frequency >= least_documents
-    weights, _ = _descend([x[use[x]] for x in confirmed], [x[use[x]] for x in anything], prior, 5e-4, rng)
-    use = weights > 0.15
-    weights, bias = _descend([x[use[x]] for x in confirmed], [x[use[x]] for x in anything], prior, 1e-4, rng)
-    return ToxicityModel(weights, bias)
-
+def fit_positive_unlabelled(confirmed: list[np.ndarray], anything: list[np.ndarray], prior: float, seed: int = 5, fits: int = 3) -> ToxicityModel:
+    """The mean of several fits on the buckets that speak for toxicity.
 
-def _descend(confirmed: list[np.ndarray], anything: list[np.ndarray], prior: float, l1: float, rng: np.random.Generator, steps: int = 500, batch: int = 128, rate: float = 0.1) -> tuple[np.ndarray, float]:
+    These are far more common in confirmed texts than in any: four times as common,
+    and by four standard errors.
+    """
+    size = 1 << BITS
+    if not confirmed or not anything:
+        return ToxicityModel(np.zeros(size), -30.0)
+    toxic, all_ = (np.bincount(np.concatenate(texts), minlength=size) / len(texts) for texts in (confirmed, anything))
+    either = (len(confirmed) * toxic + len(anything) * all_) / (len(confirmed) + len(anything))
+    spread = np.sqrt(either * (1 - either) * (1 / len(confirmed) + 1 / len(anything)))
+    chosen = np.flatnonzero((toxic >= 4 * all_) & (toxic - all_ >= 4 * spread) & (toxic > 0))
+    place = np.full(size, -1)
+    place[chosen] = np.arange(len(chosen))
+    confirmed, anything = ([p[p >= 0] for p in (place[x] for x in texts)] for texts in (confirmed, anything))
+    found = [_descend(confirmed, anything, prior, len(chosen), np.random.default_rng(seed * fits + i)) for i in range(fits)]
+    weights = np.zeros(size)
+    weights[chosen] = np.mean([w for w, _ in found], axis=0)
+    return ToxicityModel(weights, float(np.mean([b for _, b in found])))
+
+
+def _descend(confirmed: list[np.ndarray], anything: list[np.ndarray], prior: float, size: int, rng: np.random.Generator, l1: float = 1e-4, steps: int = 500, batch: int = 128, rate: float = 0.1) -> tuple[np.ndarray, float]:
     """Gradient descent on the non-negative risk with an l1 penalty.
 
     The risk of calling texts clean is that of the unlabelled ones less the
     prior's share of toxic ones among them.  Where a batch makes it negative, the
     model has begun to fit noise, and the step goes the other way.
     """
-    size = 1 << BITS
     weights, squares, bias, bias_squares = np.zeros(size), np.full(size, 1e-8), -2.0, 1e-8
 
     def batch_of(texts: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,14 +153,15 @@ def _descend(confirmed: list[np.ndarray], anything: list[np.ndarray], prior: flo
 
 
 def scaled(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and shift that turn sums into probabilities, by a slightly damped logistic fit."""
+    """Slope and shift of the scores, by a slightly damped logistic fit in which toxic texts weigh MISS_COST."""
     if len(set(labels.tolist())) < 2:
         return 1.0, 0.0
     x, fit = np.stack([sums, np.ones(len(sums))], 1), np.array([1.0, 0.0])
+    cost = np.where(labels == 1, MISS_COST, 1.0)
     for _ in range(50):
         p = sigmoid(x @ fit)
-        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag([1e-2, 1e-2])
-        fit = fit - np.clip(np.linalg.solve(hessian, x.T @ (p - labels) + 1e-2 * (fit - [1.0, 0.0])), -2, 2)
+        hessian = (x * (cost * (p * (1 - p) + 1e-9))[:, None]).T @ x + np.diag([1e-2, 1e-2])
+        fit = fit - np.clip(np.linalg.solve(hessian, x.T @ (cost * (p - labels)) + 1e-2 * (fit - [1.0, 0.0])), -2, 2)
     return (float(fit[0]), float(fit[1])) if fit[0] > 0 else (1.0, 0.0)
 
 
