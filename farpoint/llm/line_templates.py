@@ -27,7 +27,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     also recur because whole documents were copied.  If they make up more than ``mostly``
     of a text, and other documents have the text as a whole, they stay for a step that
     compares documents: if all its lines recur, or another document has the same text
-    or, besides them, ``shared`` of the word pairs in its other lines.  Even there those
+    or ``shared`` of the word pairs in its other lines.  Even there those
     lines go that at least ``min_documents`` different texts have beside lines of their
     own, as texts do of which recurring lines are ``mixed`` or less.
 
@@ -61,7 +61,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     unsure = by_text.where(F.col("recurring") > mostly).select("key", "length", "recurring", F.explode("lines").alias("line")).select("key", "length", "recurring", "line.*").join(boilerplate, "template", "left_anti")
     unsure = unsure.groupBy("key", "length", "recurring").agg(F.collect_set(F.struct("hash", "size")).alias("unsure")).where(_size("unsure") > mostly * F.col("length")).checkpoint()
     compared = _having(docs.select(_key(docs[text]).alias("key"), docs[text].alias("text")), unsure.select("key"))
-    copies = _shared_texts(compared.join(unsure.select("key", "recurring"), "key"), shared).union(unsure.where("recurring = 1").select("key"))
+    known = by_text.join(unsure.select("key"), "key", "left_semi").select("key", F.col("lines.hash").alias("recurring"))
+    copies = _shared_texts(compared.join(known, "key"), shared).union(unsure.where("recurring = 1").select("key"))
     spared = unsure.join(copies, "key", "left_semi").select("key", F.col("unsure.hash").alias("spared"))
     gone = F.array_except("lines.hash", F.coalesce("spared", F.array().cast("array<bigint>")))
     by_text = by_text.join(spared, "key", "left").select("key", gone.alias("gone"))
@@ -100,8 +101,8 @@ def _size(lines: str) -> Column:
 def _shared_texts(texts: DataFrame, shared: float, smallest: int = 16) -> DataFrame:
     """Keys of the texts that several rows have or that another text has apart from edits.
 
-    The other text must have as many of the word pairs as lie in recurring lines, and
-    ``shared`` of the rest; pages that have only recurring lines in common don't.
+    The other text must have ``shared`` of the word pairs that lie outside the
+    ``recurring`` lines; pages that have only such lines in common don't.
 
     Similar texts have some of their smallest pair hashes in common.  Among the
     texts that have such a hash, each is compared with two, which differ from hash
@@ -111,17 +112,20 @@ def _shared_texts(texts: DataFrame, shared: float, smallest: int = 16) -> DataFr
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)))
         return F.array_sort(F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 2)))))
 
-    # the outer transform splits each text only once
+    def pairs_in(text: Column) -> Column:
+        # the outer transform splits each text only once
+        return F.transform(F.array(F.split(F.trim(text), "\\s+")), pairs_of)[0]
+
     distinct = texts.groupBy("key").agg(F.count("*").alias("rows"), F.first("text").alias("text"), F.first("recurring").alias("recurring"))
-    distinct = distinct.select("key", "rows", "recurring", F.transform(F.array(F.split(F.trim("text"), "\\s+")), pairs_of)[0].alias("pairs")).checkpoint()
+    own = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("recurring", F.xxhash64(_masked(line)))), "\n")
+    distinct = distinct.select("key", "rows", pairs_in(F.col("text")).alias("pairs"), pairs_in(own).alias("own")).checkpoint()
 
-    members = distinct.where("rows = 1").select("key", "recurring", "pairs", F.explode(F.slice("pairs", 1, smallest)).alias("bucket"))
+    members = distinct.where("rows = 1").select("key", "own", F.explode(F.slice("pairs", 1, smallest)).alias("bucket"))
     every = distinct.select("key", F.struct("key", "pairs").alias("text"), F.explode(F.slice("pairs", 1, smallest)).alias("bucket"))
     order = F.xxhash64("bucket", "key")
     centres = every.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("text", order).alias("last"), F.min_by("text", order).alias("first")).where("n > 1")
     centres = centres.select("bucket", F.explode(F.array("first", "last")).alias("centre")).checkpoint()
-    least = (F.col("recurring") + shared * (1 - F.col("recurring"))) * F.size("pairs")
-    alike = members.join(centres, "bucket").where((F.col("key") != F.col("centre.key")) & (F.size(F.array_intersect("pairs", "centre.pairs")) >= least))
+    alike = members.join(centres, "bucket").where((F.col("key") != F.col("centre.key")) & (F.size(F.array_intersect("own", "centre.pairs")) >= shared * F.size("own")))
     return distinct.where("rows > 1").select("key").union(alike.select("key")).distinct()
 
 

@@ -277,6 +277,26 @@ def test_short_pages_lose_their_boilerplate_and_copies_keep_their_text(spark):
     assert [found[i] for i in range(22)] == own + copies + long + [""]
 
 
+def test_edited_copies_keep_their_lines(spark):
+    """A thousand copies of one text, each with a few other words, beside pages with a common line."""
+    rng = random.Random(7)
+
+    def letters(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(words))
+
+    base, common, made = [letters(12) for _ in range(12)], letters(7), []
+    for _ in range(1000):
+        lines = [line.split(" ") for line in base]
+        for _ in range(3):
+            rng.choice(lines)[rng.randrange(12)] = letters(1)
+        made.append("\n".join(" ".join(line) for line in lines))
+    own = [letters(60) for _ in range(9)]
+    docs = spark.createDataFrame(list(enumerate(made + [f"{line}\n{common}" for line in own])), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert sum(found[i] == text for i, text in enumerate(made)) == 1000
+    assert [found[1000 + i] for i in range(9)] == own
+
+
 def test_a_leaf_has_several_templates(spark):
     rng = random.Random(6)
 

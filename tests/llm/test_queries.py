@@ -121,10 +121,8 @@ def test_quality_measures(spark, root, tables):
         failed = len(words) < 20 or 100 * len(again) > 30 * len(words)
         assert tuple(found[i][1:7]) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again), failed)
         assert not (failed and found[i].kept)
-    kept = [found[i].kept for i in range(len(found))]
-    # prose stays, with a menu line above it too; pages of menus, symbols or capitals go
-    assert all(kept[:104]) or [i for i in range(104) if not kept[i]] == [103]
-    assert kept[107] and kept[-3:] == [False] * 3
+    # prose stays; a text of 16 words, ones without words, a repeated word and pages of menus, symbols or capitals go
+    assert [i for i, r in sorted(found.items()) if not r.kept] == [103, 104, 105, 106, 108, *range(109, 113)]
 
 
 @pytest.mark.parametrize(("line", "fault"), [
