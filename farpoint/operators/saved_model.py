@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators.detector import DetectorModel, GroupModel, assign, pc_names, project
+from farpoint.operators.selection import values_at_ranks
 from farpoint.operators.stats import GROUP
 
 MODEL_SCHEMA = "part string, number int, name string, value double"
@@ -58,3 +59,10 @@ def score_by_model(rows: DataFrame, model: DetectorModel) -> DataFrame:
     dims = pc_names(model.n_components)
     placed = project(rows.withColumn(GROUP, F.lit(0)), model)
     return assign(placed, [GROUP], dims, {(0,): fitted.centres}).withColumnRenamed("dist2", "umbral").drop(GROUP, *dims)
+
+
+def score_of_share(scored: DataFrame, percent: int) -> float | None:
+    """The least ``umbral`` that ``percent`` of the scored rows don't exceed; None without scores."""
+    rank = F.ceil(F.col("size") * percent / 100)
+    found = values_at_ranks(scored.select("umbral"), [], "umbral", {"cutoff": (percent / 100, rank)}).first()
+    return None if found is None else found["value"]

@@ -14,6 +14,7 @@ from farpoint.operators.inference import infer_line_types
 from farpoint.operators.parsing import parse_transactions, quarantine
 from farpoint.schema import LINE_ID_COLUMNS, TX_COLUMNS
 from farpoint.session import run_dir, table
+from farpoint.sources.compaction import compact_archive, read_compacted
 from farpoint.sources.landing import landing_hour_scan
 
 
@@ -34,6 +35,13 @@ def quarantine_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(landed_lines(spark, root), "body", LINE_ID_COLUMNS)
 
 
+def archive_compaction_job(spark: SparkSession, root: str) -> DataFrame:
+    """The archive of both topics as one typed table by event hour, each transaction once."""
+    out = run_dir(spark, "compacted")
+    compact_archive(landed_lines(spark, root), out)
+    return read_compacted(spark, out)
+
+
 def landed_time_as_int(spark: SparkSession, root: str) -> DataFrame:
     """The time field of every landed line with at least two fields, as written and as a 64-bit integer."""
     lines = landed_lines(spark, root)

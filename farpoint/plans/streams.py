@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from farpoint.operators.detector import fit_score
 from farpoint.operators.parsing import valid_and_invalid
-from farpoint.operators.saved_model import save_model
+from farpoint.operators.saved_model import save_model, score_of_share
 from farpoint.plans.jobs import score_archive
 from farpoint.schema import FEATURES, MESSAGE_COLUMNS, TX_COLUMNS
 from farpoint.session import run_dir
 from farpoint.sources.keyed import KeyedTable
 from farpoint.sources.landing import read_landing
-from farpoint.streaming import drift, jobs
+from farpoint.streaming import drift, history, jobs
 from farpoint.streaming.source import capture_of_table, read_messages
 
 CARD_TX = "card-tx"
@@ -77,18 +77,21 @@ def stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     return KeyedTable(spark, f"{out}/table").read().select(*TX_COLUMNS)
 
 
-def train_model(spark: SparkSession, landing_root: str, out: str, topic: str = CARD_TX, k: int = 4, n: int = 2) -> None:
+def train_model(spark: SparkSession, landing_root: str, out: str, topic: str = CARD_TX, k: int = 4, n: int = 2,
+                percent: int | None = None) -> None:
     """Fit one model on all valid archived lines of a topic and save it as ``out/model``; invalid lines are quarantined.
 
-    k-means starts from the k smallest ids, each at its first archived line.
+    k-means starts from the k smallest ids, each at its first archived line.  With
+    ``percent``, the least score that so many percent of the lines don't exceed is
+    saved as the model's cut-off.
     """
     lines = read_landing(spark, landing_root).where(F.col("topic") == topic)
     place = ["day", "hour", "file_name", "line_no"]
     parsed, valid, invalid = valid_and_invalid(lines, "body", place)
     try:
         invalid.write.parquet(f"{out}/invalid-lines")
-        _, model = fit_score(valid, MODEL_FEATURES, "id", k, n, keep=["id", *place], first=place)
-        save_model(spark, model, f"{out}/model")
+        scored, model = fit_score(valid, MODEL_FEATURES, "id", k, n, keep=["id", *place], first=place)
+        save_model(spark, model, f"{out}/model", None if percent is None else score_of_share(scored, percent))
     finally:
         parsed.unpersist()
 
@@ -103,6 +106,14 @@ def saved_model_scoring_job(spark: SparkSession, root: str, n: int = 2) -> DataF
         "msg_partition", "msg_offset", "id", "cluster", "umbral")
 
 
+def transaction_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each card-tx transaction with the period in which it held."""
+    out = run_dir(spark, "history")
+    stream = read_messages(spark, capture_of_table(root, topics=[CARD_TX]))
+    _run(history.keep_history(stream, out, f"{out}/checkpoint"))
+    return history.read_history(spark, out)
+
+
 def stream_batch_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival hour of card-tx messages, how far its cluster centres moved from the hour before."""
     out = run_dir(spark, "drift")

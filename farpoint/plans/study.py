@@ -18,6 +18,7 @@ from farpoint.operators import profiling, validity
 from farpoint.operators.discriminant import discriminant_directions, scatter_matrices
 from farpoint.operators.detector import fit_projection, pc_names, project
 from farpoint.operators.kmeans import first_points, fit_models, label_models
+from farpoint.operators.lookalikes import nearest_candidates
 from farpoint.operators.medoids import pam
 from farpoint.operators.pairs import pair_distances
 from farpoint.operators.quality import ranking_quality
@@ -48,6 +49,15 @@ def complete_history(spark: SparkSession, root: str) -> DataFrame:
     return profiling.complete_rows(history(spark, root), FEATURES)
 
 
+def fraud_lookalikes(spark: SparkSession, root: str, count: int = 10) -> DataFrame:
+    """For each known fraud, the other transactions most like it: the first places to look for unreported fraud."""
+    out = f"{run_dir(spark, 'lookalikes')}/rows"
+    profiling.zscore(complete_history(spark, root), FEATURES, ["row_no", "class"]).write.parquet(out)
+    rows, fraud = spark.read.parquet(out), F.coalesce(F.col("class") == 1, F.lit(False))
+    near = nearest_candidates(rows.where(fraud), rows.where(~fraud), "row_no", FEATURES, count)
+    return near.select(F.col("chosen").alias("fraud_row_no"), "rank", F.col("candidate").alias("row_no"), "distance")
+
+
 def column_variance(spark: SparkSession, root: str) -> DataFrame:
     """Sample variance of each feature over the complete history rows."""
     return profiling.column_variance(complete_history(spark, root), FEATURES)

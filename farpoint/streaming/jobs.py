@@ -18,6 +18,7 @@ earlier output instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,23 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def each_valid_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], out: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Pass the valid messages of each micro-batch to ``handle``, with its number; invalid values are quarantined.
+
+    After a failure the last batch may be passed again, so ``handle`` replaces what it wrote of it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed, valid, bad = valid_and_invalid(batch, "msg_value", ENVELOPE)
+        try:
+            write_batch_partition(bad, f"{out}/quarantine", batch_id)
+            handle(valid, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return _trigger(once_per_message(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def subscribe(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Store each message once, envelope and all, in a Parquet file sink."""
     return _trigger(once_per_message(stream).writeStream.format("parquet")
