@@ -10,7 +10,7 @@ from farpoint.operators.parsing import parse_transactions
 from farpoint.operators.ranking import global_rank, score_order
 from farpoint.schema import KEYED_COLUMNS, REPORT_COLUMNS
 from farpoint.session import run_dir, table
-from farpoint.sources.csv import read_csv_report, write_csv_report
+from farpoint.sources.csv import read_csv_report, read_reports, write_csv_report
 from farpoint.sources.keyed import KeyedTable
 
 REPORT_SCHEMA = "id bigint, amount double, class int, cluster int, umbral double"
@@ -59,22 +59,21 @@ def csv_report_sink(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_report(spark, path, REPORT_SCHEMA)
 
 
-def write_reports(table_df: DataFrame, out: str, view: str = "scored") -> DataFrame:
-    """Register the table for SQL, overwrite the ``order`` and ``real_fraud`` CSV folders, return both reports."""
+def write_reports(table_df: DataFrame, out: str, view: str = "scored") -> None:
+    """Register the table for SQL and overwrite the ``order`` and ``real_fraud`` CSV folders."""
     table_df.createOrReplaceTempView(view)
     spark = table_df.sparkSession
     ranked = global_rank(spark.sql(f"SELECT {', '.join(REPORT_COLUMNS)} FROM {view}"), score_order())
     fraud = spark.sql(f"SELECT {', '.join(REPORT_COLUMNS)} FROM {view} WHERE class = 1")
     write_csv_report(ranked.select(*REPORT_COLUMNS), f"{out}/order")
     write_csv_report(fraud, f"{out}/real_fraud")
-    return (ranked.select(F.lit("order").alias("report"), "rank", *REPORT_COLUMNS)
-            .unionByName(fraud.select(F.lit("real_fraud").alias("report"), F.lit(None).cast("bigint").alias("rank"),
-                                      *REPORT_COLUMNS)))
 
 
 def batch_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """From the stored table, write the full ranking and the known-fraud list as headered CSV folders."""
-    return write_reports(scored(spark, root), run_dir(spark, "reports"))
+    """From the stored table, write the full ranking and the known-fraud list as headered CSV folders; returns what these hold."""
+    out = run_dir(spark, "reports")
+    write_reports(scored(spark, root), out)
+    return read_reports(spark, out)
 
 
 def keyed_table_replace(spark: SparkSession, root: str) -> DataFrame:

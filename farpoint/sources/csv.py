@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farpoint.schema import TX_COLUMNS
+from farpoint.operators.ranking import global_rank
+from farpoint.schema import REPORT_COLUMNS, TX_COLUMNS
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
@@ -25,6 +26,23 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Both report folders under ``root`` as they were written: ``report, rank`` and the report columns.
+
+    ``rank`` is a row's place in the ``order`` folder, its part files taken by name;
+    rows of ``real_fraud`` have none.
+    """
+    schema = "id bigint, amount double, class int, cluster int, umbral double"
+    # a large part file is read in blocks, which can reach the tasks in any order
+    placed = read_csv_report(spark, f"{root}/order", schema).select(
+        *REPORT_COLUMNS, F.col("_metadata.file_name").alias("part"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+    ranked = global_rank(placed, [F.col("part"), F.col("block"), F.col("line")])
+    fraud = read_csv_report(spark, f"{root}/real_fraud", schema)
+    return ranked.select(F.lit("order").alias("report"), "rank", *REPORT_COLUMNS).unionByName(
+        fraud.select(F.lit("real_fraud").alias("report"), F.lit(None).cast("bigint").alias("rank"), *REPORT_COLUMNS))
+
+
 def csv_scan_header(spark: SparkSession, path: str, widen: dict[str, str] | None = None) -> DataFrame:
     """Read CSV files whose first line names the columns, inferring types from all values.
 

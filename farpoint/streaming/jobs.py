@@ -30,7 +30,7 @@ from farpoint.operators.parsing import valid_and_invalid
 from farpoint.operators.ranking import global_rank, score_order
 from farpoint.operators.saved_model import load_model, score_by_model
 from farpoint.schema import KEYED_COLUMNS, REPORT_COLUMNS, TX_COLUMNS
-from farpoint.sources.csv import write_csv_report
+from farpoint.sources.csv import read_reports, write_csv_report
 from farpoint.sources.files import FolderPublisher, exists
 from farpoint.sources.keyed import KeyedTable
 from farpoint.sources.landing import body_as_line, land_messages, read_landing
@@ -225,10 +225,5 @@ class ScoringStream:
         return read_batches(self.spark, self.paths.scatter, SCATTER_SCHEMA)
 
     def reports(self) -> DataFrame:
-        """Both reports as the last refresh computed them from the whole table."""
-        whole = self.stored()
-        ranked = global_rank(whole.select(*REPORT_COLUMNS), score_order())
-        fraud = whole.where(F.col("class") == 1).select(*REPORT_COLUMNS)
-        return (ranked.select(F.lit("order").alias("report"), "rank", *REPORT_COLUMNS)
-                .unionByName(fraud.select(F.lit("real_fraud").alias("report"),
-                                          F.lit(None).cast("bigint").alias("rank"), *REPORT_COLUMNS)))
+        """Both report folders as the last refresh left them."""
+        return read_reports(self.spark, self.paths.reports)

@@ -11,7 +11,7 @@ from farpoint.operators.ranking import global_rank
 from farpoint.plans import ingest, reporting
 from farpoint.schema import KEYED_COLUMNS
 from farpoint.session import run_dir
-from farpoint.sources.csv import read_csv_report, write_csv_report
+from farpoint.sources.csv import read_csv_report, read_reports, write_csv_report
 from farpoint.sources.keyed import KeyedTable
 from tests.helpers import assert_same_rows, duck
 
@@ -105,3 +105,22 @@ def test_report_typed_overflow_is_null(spark):
     rows = {r["id"]: r for r in report_typed(df).collect()}
     assert rows[1]["cluster"] is None and rows[1]["umbral"] is None and rows[1]["umbral_double"] == 100000.5
     assert rows[2]["cluster"] == 3 and str(rows[2]["umbral"]) == "0.123456789012346"
+
+
+def test_report_folders_read_back_in_their_written_order(spark):
+    # made-up scores with ties and empty ones, in part files that are read in many blocks
+    rows = spark.range(5000).select("id", F.lit(1.5).alias("amount"), (F.col("id") % 50 == 0).cast("int").alias("class"),
+                                    F.lit(0).alias("cluster"), F.when(F.col("id") % 9 > 0, F.col("id") % 7 / 3).alias("umbral"))
+    out = run_dir(spark, "test-reports")
+    reporting.write_reports(rows, out, view="made_up")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = read_reports(spark, out).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    ranked = sorted((r for r in found if r.report == "order"), key=lambda r: r["rank"])
+    expected = sorted(rows.collect(), key=lambda r: (r.umbral is not None, r.umbral or 0, r.id))
+    assert [tuple(r)[2:] for r in ranked] == [tuple(r) for r in expected]
+    assert [r["rank"] for r in ranked] == list(range(1, 5001))
+    assert sorted(r.id for r in found if r.report == "real_fraud") == list(range(0, 5000, 50))
