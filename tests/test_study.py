@@ -9,7 +9,7 @@ import pytest
 
 from farpoint.operators.medoids import pam
 from farpoint.operators.pairs import pair_distances
-from farpoint.operators.silhouette import sampled_silhouette
+from farpoint.operators.silhouette import _distance_sums, sampled_silhouette, silhouette_rows
 from farpoint.plans import study
 from farpoint.schema import FEATURES
 from tests.helpers import assert_same_rows, duck
@@ -175,3 +175,18 @@ def test_validity_indices_shape(spark, small):
     assert sorted(var["k"].unique()) == list(range(2, 21))
     tw = var[var["index_name"] == "tracew"].set_index("k")["value"]
     assert (tw.diff().dropna() <= 1e-9).mean() > 0.5
+
+
+def test_silhouettes_of_a_crowded_group_need_no_pairs(spark):
+    x = np.random.default_rng(3).normal(size=(90, 2))
+    rows = [("b" if i < 60 else "none", i, i % 3 if i < 60 else 7, float(x[i, 0]), float(x[i, 1])) for i in range(90)]
+    frame = spark.createDataFrame(rows, "g string, id bigint, cluster int, x double, y double")
+    got = {r.id: r for r in silhouette_rows(frame, ["g"], "id", ["x", "y"], block_rows=16).collect()}
+    assert len(got) == 90 and all(got[i].width is None and got[i].neighbour is None for i in range(60, 90))
+    d = np.sqrt(((x[:60, None] - x[None, :60]) ** 2).sum(-1))
+    for i in range(60):
+        means = [d[i, c:60:3].sum() / (20 - (c == i % 3)) for c in range(3)]
+        b, near = min((m, c) for c, m in enumerate(means) if c != i % 3)
+        assert got[i].neighbour == near and got[i].width == pytest.approx((b - means[i % 3]) / max(b, means[i % 3]), abs=1e-12)
+    # a row has a sum for each block and cluster: 4 x 3 and 2 x 1, where it has some 59 and 29 pairs
+    assert _distance_sums(frame, ["g"], "id", ["x", "y"], 16).count() <= 60 * 12 + 30 * 2
