@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farpoint.operators import lookalikes
+from farpoint.operators import feature_shift as feature_shift_module
 from farpoint.operators.feature_shift import feature_shift
 from farpoint.operators.fraud_model import fraud_probability, learn_fraud
 from farpoint.operators.saved_model import load_model, score_by_model
@@ -188,6 +189,19 @@ def test_feature_shift_at_its_limits(spark):
     assert distances(earlier.limit(0)) == {0: None, 1: None}
 
 
+def test_feature_shift_over_slices_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(feature_shift_module, "SLICE", 40)
+    rng = np.random.default_rng(5)
+    # the values are made up: few different ones in a, all different in b
+    before, rows = (pd.DataFrame({"hour": rng.integers(0, 3, n), "a": rng.integers(0, 4, n) / 2, "b": rng.normal(size=n)}) for n in (300, 200))
+    found = feature_shift(spark.createDataFrame(before), spark.createDataFrame(rows), F.col("hour"), ["a", "b"]).collect()
+    assert len(found) == 6
+    for r in found:
+        own = rows[rows.hour == r.part]
+        assert r.n_rows == len(own)
+        assert r.distance == pytest.approx(shift(before[r.feature].to_numpy(), own[r.feature].to_numpy()), abs=1e-12)
+
+
 def test_lookalikes_are_the_nearest_rows(spark, root):
     found = study.fraud_lookalikes(spark, root).toPandas().sort_values(["fraud_row_no", "rank"], ignore_index=True)
     rows = study.history(spark, root).toPandas().dropna(subset=FEATURES).sort_values("row_no", ignore_index=True)
