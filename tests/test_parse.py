@@ -105,3 +105,17 @@ def test_type_inference_widens(spark):
     df = spark.createDataFrame([("1,2,3,x",), ("5,9999999999,1.5e3,",), ("-7,3,4,5",)], "l string")
     got = {r["name"]: r["inferred_type"] for r in infer_line_types(df, "l", ["a", "b", "c", "d", "e"]).collect()}
     assert got == {"a": "INT", "b": "BIGINT", "c": "DOUBLE", "d": "STRING", "e": "STRING"}
+
+
+def test_each_number_of_a_line_is_checked_once(spark):
+    from farpoint.functions.parse import DECIMAL_PATTERN
+    from farpoint.operators.parsing import parse_lines
+
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        parsed = parse_lines(spark.createDataFrame([("1,2",)], "line string"), "line")
+        plan = parsed._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    # time, v1..v28 and amount
+    assert plan.count(DECIMAL_PATTERN) == 30

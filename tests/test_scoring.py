@@ -138,3 +138,19 @@ def test_scaled_columns_have_unit_sd(spark, data_dir):
     sds = df.agg(*[F.stddev_samp(f"s_{c}").alias(c) for c in ["time", *FEATURES[:3], "class"]]).first()
     for v in sds:
         assert v == pytest.approx(1.0) or v == pytest.approx(0.0)
+
+
+def test_cross_products_per_group(spark):
+    import numpy as np
+
+    from farpoint.operators.stats import centred_cross_products
+
+    x = np.random.default_rng(1).normal(size=(40, 3)) + 1e9
+    rows = [(None if i % 2 else "even", *map(float, line)) for i, line in enumerate(x)]
+    frame = spark.createDataFrame(rows, "g string, a double, b double, c double").repartition(5)
+    groups = {(None,): x[1::2], ("even",): x[::2]}
+    found = centred_cross_products(frame, ["a", "b", "c"], ["g"], {k: v.mean(axis=0) for k, v in groups.items()}, spark)
+    assert found.keys() == groups.keys()
+    for k, v in groups.items():
+        d = v - v.mean(axis=0)
+        assert np.allclose(found[k], d.T @ d)
