@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from farpoint.operators import validity
 from farpoint.operators.medoids import pam
 from farpoint.operators.pairs import pair_distances
 from farpoint.operators.silhouette import _distance_sums, sampled_silhouette, silhouette_rows
@@ -190,3 +191,21 @@ def test_silhouettes_of_a_crowded_group_need_no_pairs(spark):
         assert got[i].neighbour == near and got[i].width == pytest.approx((b - means[i % 3]) / max(b, means[i % 3]), abs=1e-12)
     # a row has a sum for each block and cluster: 4 x 3 and 2 x 1, where it has some 59 and 29 pairs
     assert _distance_sums(frame, ["g"], "id", ["x", "y"], 16).count() <= 60 * 12 + 30 * 2
+
+
+def test_pair_indices_compare_pairs_inside_the_tasks(spark):
+    x = np.random.default_rng(8).normal(size=(30, 2)) + np.repeat([[0, 0], [4, 0], [0, 7]], 10, axis=0)
+    frame = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, x double, y double")
+    own = {2: np.minimum(np.arange(30) // 10, 1), 3: np.arange(30) // 10}
+    labels = spark.createDataFrame([(k, i, int(c)) for k, found in own.items() for i, c in enumerate(found)], "k int, id long, cluster int")
+    stats = validity.cluster_stats(frame.join(labels, "id"), ["x", "y"])
+    got = {(k, name): v for k, name, v in validity.pair_indices(frame, "id", ["x", "y"], labels, stats, [2, 3], {})}
+    i, j = np.triu_indices(30, 1)
+    d = np.sqrt(((x[i] - x[j]) ** 2).sum(1))
+    for k, c in own.items():
+        apart, centres = c[i] != c[j], np.array([x[c == n].mean(0) for n in range(k)])
+        gaps, nw = np.linalg.norm(centres[c[i]] - centres[c[j]], axis=1), (~apart).sum()
+        least, most = np.sort(d)[:nw].sum(), np.sort(d)[-nw:].sum()
+        expected = {"dunn": d[apart].min() / d[~apart].max(), "mcclain": d[~apart].mean() / d[apart].mean(), "ptbiserial": np.corrcoef(d, apart)[0, 1],
+                    "hubert": np.corrcoef(d, gaps)[0, 1], "cindex": (d[~apart].sum() - least) / (most - least)}
+        assert {name: got[k, name] for name in expected} == pytest.approx(expected, rel=1e-9)
