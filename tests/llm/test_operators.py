@@ -142,6 +142,37 @@ def test_components_of_a_chain(spark):
     assert {r.node: r.component for r in connected_components(links).collect()} == {**dict.fromkeys(range(21), 0), 30: 30, 40: 30}
 
 
+def test_links_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    links = spark.range(5).selectExpr("id as a", "id + 1 as b").mapInArrow(count, "a long, b long")
+    assert {r.component for r in connected_components(links).collect()} == {0}
+    assert seen.value == 5
+
+
+def test_jobs_that_read_a_small_benchmark_do_not_follow_the_shuffle_partitions(spark):
+    items = spark.range(200).selectExpr("cast(id as string) as item_id", "concat('item ', id) as text")
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setJobGroup("small benchmark", "")
+        blocks = list(decontamination._blocks(items, "item_id", "text", 1 << 20))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("small benchmark")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(blocks[0][0]) == sorted(map(str, range(200))) and len(blocks) == 1
+    assert len(jobs) < 30
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 50])
 def test_benchmark_passages(spark, docs, rows, nothing, block_bytes):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
